@@ -108,7 +108,12 @@ def city_daily(cells: DataFrame, daily: DataFrame, labels=None) -> DataFrame:
     members = sets.join(reps, "_cells").select("_rep", "label")
     rep_cells = (reps.select("_rep", F.explode("_cells").alias("_c"))
                  .select("_rep", F.col("_c.lat").alias("lat"), F.col("_c.lon").alias("lon")))
-    rep_daily = (daily.join(rep_cells, ["lat", "lon"])
+    # Hash-partitioning the grid by date first makes the reduction local: the
+    # small cell map joins in place and every (set, date) group is complete
+    # within its task, so only the compact grid is shuffled, never the join
+    # output.
+    rep_daily = (daily.repartition("obs_date")
+                 .join(rep_cells, ["lat", "lon"])
                  .groupBy("_rep", "obs_date")
                  .agg(F.avg("temp_c").alias("temp_c")))
     return (expand_to_members(rep_daily, members, ["_rep"])

@@ -1,13 +1,14 @@
 """Conformed inputs of one job, built once and staged.
 
 The daily grid feeds several branches of most jobs (cell discovery, city
-reduction, regional reduction). It is computed once per job and cut from its
-lineage with a reliable checkpoint in the cluster's shared checkpoint folder,
-so no branch recomputes the ingest and a lost executor only costs a re-read.
+reduction, regional reduction). It is computed once per job and written as a
+staged Parquet table in the cluster's shared checkpoint folder, so no branch
+recomputes the ingest and a lost executor only costs a re-read.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,17 @@ from thermoscope.sources.tables import table_path
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder (read from the
-    session's ``spark.checkpoint.dir``) and cut its lineage."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as Parquet in the shared checkpoint folder (read from
+    the session's ``spark.checkpoint.dir``) and read it back.
+
+    This cuts the lineage (a lost executor costs a re-read, not a rerun of the
+    ingest) and, unlike an RDD checkpoint, gives the optimizer real file sizes
+    for join planning plus column pruning and filter pushdown on re-reads.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 class Inputs:
