@@ -140,7 +140,9 @@ def region_daily(daily: DataFrame, weights: DataFrame, renormalize: bool = False
     divisor gives NULL.
     """
     both = F.col("temp_c").isNotNull() & F.col("weight").isNotNull()
-    sums = (region_cells(daily, weights)
+    # As for cities: partition the grid by date so the mask join and the
+    # (region, date) reduction run in place, without shuffling join output.
+    sums = (region_cells(daily.repartition("obs_date"), weights)
             .groupBy("region", "obs_date")
             .agg(F.coalesce(F.sum(F.when(both, F.col("temp_c") * F.col("weight"))),
                             F.lit(0.0)).alias("_num"),
