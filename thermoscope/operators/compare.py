@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from thermoscope.functions.calendar import month_short_name_fr
 from thermoscope.operators.fanout import expand_to_members
-from thermoscope.operators.series import daily_zoom, monthly_climatology
+from thermoscope.operators.series import daily_zoom
 
 PAIR_SCHEMA = StructType([StructField("label_a", StringType()),
                           StructField("label_b", StringType())])
@@ -64,11 +64,11 @@ def compare_annual(annual: DataFrame, pairs: DataFrame) -> DataFrame:
     return s.select("label_a", "label_b", "year", "temp_a", "temp_b")
 
 
-def compare_monthly(daily: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(label_a, label_b, month, month_name, temp_a, temp_b)``: monthly
-    profiles over all years, with the month's short French name."""
-    clim = monthly_climatology(daily).withColumnRenamed("temp_c", "temp")
-    s = pair_series(clim, pairs, ["month"], ["temp"])
+def compare_monthly(climatology: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(label_a, label_b, month, month_name, temp_a, temp_b)`` from each
+    city's monthly profile over all years ``(label, month, temp_c)`` (see
+    ``series.monthly_climatology``), with the month's short French name."""
+    s = pair_series(climatology.withColumnRenamed("temp_c", "temp"), pairs, ["month"], ["temp"])
     return s.select("label_a", "label_b", "month",
                     month_short_name_fr(F.col("month")).alias("month_name"),
                     "temp_a", "temp_b")

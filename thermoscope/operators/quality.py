@@ -53,17 +53,22 @@ def grid_cell_coverage(daily: DataFrame) -> DataFrame:
                  F.avg("temp_c").alias("mean_c")))
 
 
-def city_data_coverage(cities: DataFrame, cells: DataFrame, daily_by_city: DataFrame) -> DataFrame:
+def daily_stats(daily: DataFrame, keys=("label",)) -> DataFrame:
+    """Per key: dates with rows, dates with a NULL value, first and last date."""
+    return daily.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_dates"),
+        F.count_if(F.col("temp_c").isNull()).alias("n_null_dates"),
+        F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"))
+
+
+def city_data_coverage(cities: DataFrame, cells: DataFrame, day_stats: DataFrame) -> DataFrame:
     """Per distinct label: box width used, cell count, dates with rows and
-    with NULL values, first and last date. Labels without data are listed
-    with NULL width and zero counts."""
+    with NULL values, first and last date (``day_stats`` from
+    ``daily_stats`` of the city series). Labels without data are listed with
+    NULL width and zero counts."""
     labels = cities.select("label").distinct()
     cell_stats = cells.groupBy("label").agg(F.max("half_width").alias("half_width"),
                                             F.count(F.lit(1)).alias("n_cells"))
-    day_stats = daily_by_city.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_dates"),
-        F.count_if(F.col("temp_c").isNull()).alias("n_null_dates"),
-        F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"))
     return (labels.join(cell_stats, "label", "left").join(day_stats, "label", "left")
             .select("label", "half_width",
                     F.coalesce("n_cells", F.lit(0)).cast("bigint").alias("n_cells"),

@@ -94,30 +94,56 @@ def city_cells(resolved: DataFrame, daily: DataFrame,
             .select("label", "lat", "lon", "half_width"))
 
 
-def city_daily(cells: DataFrame, daily: DataFrame, labels=None) -> DataFrame:
-    """``(label, obs_date, temp_c)``: plain mean of the label's cells per date.
+def cell_sets(cells: DataFrame, labels=None) -> tuple[DataFrame, DataFrame]:
+    """Group labels by identical cell sets.
 
-    Labels with the same cell set are reduced once (under the smallest such
-    label) and the series is then copied to each of them with a salted
-    expansion, so a crowded set cannot overload one task.
+    Returns ``members (_rep, label)`` and ``set_cells (_rep, lat, lon)``, where
+    ``_rep`` is the smallest label of each set. Every label's series equals
+    its set's, so series are computed once per set and copied to members at
+    the end. The cell list collected per label is bounded by the box size.
     """
     cells = _restrict_labels(cells, labels)
     sets = cells.groupBy("label").agg(
         F.sort_array(F.collect_list(F.struct("lat", "lon"))).alias("_cells"))
     reps = sets.groupBy("_cells").agg(F.min("label").alias("_rep"))
     members = sets.join(reps, "_cells").select("_rep", "label")
-    rep_cells = (reps.select("_rep", F.explode("_cells").alias("_c"))
+    set_cells = (reps.select("_rep", F.explode("_cells").alias("_c"))
                  .select("_rep", F.col("_c.lat").alias("lat"), F.col("_c.lon").alias("lon")))
-    # Hash-partitioning the grid by date first makes the reduction local: the
-    # small cell map joins in place and every (set, date) group is complete
-    # within its task, so only the compact grid is shuffled, never the join
-    # output.
-    rep_daily = (daily.repartition("obs_date")
-                 .join(rep_cells, ["lat", "lon"])
-                 .groupBy("_rep", "obs_date")
-                 .agg(F.avg("temp_c").alias("temp_c")))
-    return (expand_to_members(rep_daily, members, ["_rep"])
-            .select("label", "obs_date", "temp_c"))
+    return members, set_cells
+
+
+def set_daily(set_cells: DataFrame, daily: DataFrame) -> DataFrame:
+    """``(_rep, obs_date, temp_c)``: plain mean of each cell set per date.
+
+    Hash-partitioning the grid by date first makes the reduction local: the
+    small cell map joins in place and every (set, date) group is complete
+    within its task, so only the compact grid is shuffled, never the join
+    output. The join's fan-out per cell is bounded by geometry (the number of
+    distinct boxes that can contain a cell), not by the number of cities.
+    """
+    return (daily.repartition("obs_date")
+            .join(set_cells, ["lat", "lon"])
+            .groupBy("_rep", "obs_date")
+            .agg(F.avg("temp_c").alias("temp_c")))
+
+
+def to_members(per_set: DataFrame, members: DataFrame, key: str = "label") -> DataFrame:
+    """Copy a result keyed by set (its ``key`` column holds the set's
+    representative label) to every member label, keeping the column order.
+    A salted expansion keeps a crowded set from overloading one task."""
+    cols = per_set.columns
+    renamed = per_set.withColumnRenamed(key, "_rep")
+    out = expand_to_members(renamed, members, ["_rep"])
+    return out.select(*[F.col("label").alias(key) if c == key else F.col(c) for c in cols])
+
+
+def city_daily(cells: DataFrame, daily: DataFrame, labels=None) -> DataFrame:
+    """``(label, obs_date, temp_c)``: plain mean of the label's cells per date.
+
+    Labels with the same cell set are reduced once (see ``cell_sets``)."""
+    members, set_cells = cell_sets(cells, labels)
+    per_set = set_daily(set_cells, daily).withColumnRenamed("_rep", "label")
+    return to_members(per_set, members).select("label", "obs_date", "temp_c")
 
 
 def region_cells(daily: DataFrame, weights: DataFrame) -> DataFrame:

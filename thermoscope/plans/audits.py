@@ -18,7 +18,8 @@ def grid_cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return quality.city_data_coverage(inp.cities, inp.cells, inp.city_daily)
+    day_stats = inp.for_cities(quality.daily_stats(inp.set_daily))
+    return quality.city_data_coverage(inp.cities, inp.cells, day_stats)
 
 
 def country_data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

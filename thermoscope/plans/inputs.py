@@ -79,11 +79,37 @@ class Inputs:
         """Each label's chosen cells, staged (small: labels x box cells)."""
         return stage(spatial.city_cells(self.resolved, self.daily, self.half_widths))
 
+    @cached_property
+    def _sets(self) -> tuple[DataFrame, DataFrame]:
+        members, set_cells = spatial.cell_sets(self.cells)
+        return stage(members), set_cells
+
+    @property
+    def members(self) -> DataFrame:
+        """``(_rep, label)``: each label with the representative of its cell set."""
+        return self._sets[0]
+
+    @cached_property
+    def set_daily(self) -> DataFrame:
+        """Daily series per distinct cell set, keyed ``label`` by the set's
+        representative label; staged. Per-city indicators are computed on
+        this and copied to member labels with ``for_cities``."""
+        per_set = spatial.set_daily(self._sets[1], self.daily)
+        return stage(per_set.withColumnRenamed("_rep", "label"))
+
+    def for_cities(self, per_set: DataFrame) -> DataFrame:
+        """Copy a per-set result (keyed ``label``) to every member label."""
+        return spatial.to_members(per_set, self.members)
+
     @cached_property
     def city_daily(self) -> DataFrame:
-        """``(label, obs_date, temp_c)`` for every label with data, staged."""
-        return stage(spatial.city_daily(self.cells, self.daily))
+        """``(label, obs_date, temp_c)`` for every label with data."""
+        return self.for_cities(self.set_daily)
+
+    @cached_property
+    def set_annual(self) -> DataFrame:
+        return series.annual_mean(self.set_daily)
 
     @cached_property
     def city_annual(self) -> DataFrame:
-        return series.annual_mean(self.city_daily)
+        return self.for_cities(self.set_annual)

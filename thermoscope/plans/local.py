@@ -51,66 +51,83 @@ def city_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).city_annual
 
 
+# Per-city indicators are computed once per distinct cell set (``set_daily``,
+# ``set_annual``) and then copied to every label of the set.
+
 def daily_zoom(spark: SparkSession, data_dir: str, year: int = 2003) -> DataFrame:
-    return series.daily_zoom(Inputs(spark, data_dir).city_daily, year)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.daily_zoom(inp.set_daily, year))
 
 
 def reference_year_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.reference_year_zoom(Inputs(spark, data_dir).city_daily)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.reference_year_zoom(inp.set_daily))
 
 
 def threshold_days(spark: SparkSession, data_dir: str, above: float | None = 30.0,
                    below: float | None = None) -> DataFrame:
     if below is not None:
         above = None
-    return series.threshold_days(Inputs(spark, data_dir).city_daily, above, below)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.threshold_days(inp.set_daily, above, below))
 
 
 def long_term_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.long_term_mean(Inputs(spark, data_dir).city_annual)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.long_term_mean(inp.set_annual))
 
 
 def record_high(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.record_high(Inputs(spark, data_dir).city_daily)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.record_high(inp.set_daily))
 
 
 def hot_days(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
-    return series.hot_days(Inputs(spark, data_dir).city_daily, threshold)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.hot_days(inp.set_daily, threshold))
 
 
 def frost_days(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
-    return series.frost_days(Inputs(spark, data_dir).city_daily, threshold)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.frost_days(inp.set_daily, threshold))
 
 
 def hot_days_threshold_sweep(spark: SparkSession, data_dir: str,
                              thresholds=range(25, 41)) -> DataFrame:
-    return series.threshold_sweep(Inputs(spark, data_dir).city_daily, list(thresholds), above=True)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.threshold_sweep(inp.set_daily, list(thresholds), above=True))
 
 
 def frost_days_threshold_sweep(spark: SparkSession, data_dir: str,
                                thresholds=range(-20, 1)) -> DataFrame:
-    return series.threshold_sweep(Inputs(spark, data_dir).city_daily, list(thresholds), above=False)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.threshold_sweep(inp.set_daily, list(thresholds), above=False))
 
 
 def monthly_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.monthly_matrix(Inputs(spark, data_dir).city_daily)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.monthly_matrix(inp.set_daily))
 
 
 def monthly_climatology(spark: SparkSession, data_dir: str, period=None) -> DataFrame:
-    return series.monthly_climatology(Inputs(spark, data_dir).city_daily, period)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.monthly_climatology(inp.set_daily, period))
 
 
 def seasonal_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.seasonal_means(Inputs(spark, data_dir).city_daily)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.seasonal_means(inp.set_daily))
 
 
 def zoom_envelope(spark: SparkSession, data_dir: str, year: int = 2003) -> DataFrame:
-    return series.zoom_envelope(Inputs(spark, data_dir).city_daily, year)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.zoom_envelope(inp.set_daily, year))
 
 
 def annual_anomaly(spark: SparkSession, data_dir: str,
                    baseline=indicators.BASELINE) -> DataFrame:
-    return indicators.annual_anomaly(Inputs(spark, data_dir).city_annual, baseline)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(indicators.annual_anomaly(inp.set_annual, baseline))
 
 
 def city_warming_stripes(spark: SparkSession, data_dir: str,
@@ -120,34 +137,40 @@ def city_warming_stripes(spark: SparkSession, data_dir: str,
 
 
 def warming_delta(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return indicators.warming_delta(Inputs(spark, data_dir).city_annual, n)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(indicators.warming_delta(inp.set_annual, n))
 
 
 def recent_hot_days(spark: SparkSession, data_dir: str, threshold: float = 30.0,
                     n: int = 5) -> DataFrame:
-    counts = series.hot_days(Inputs(spark, data_dir).city_daily, threshold)
-    return indicators.recent_hot_days(counts, n)
+    inp = Inputs(spark, data_dir)
+    counts = series.hot_days(inp.set_daily, threshold)
+    return inp.for_cities(indicators.recent_hot_days(counts, n))
 
 
 def summer_lengthening(spark: SparkSession, data_dir: str, threshold: float = SUMMER_THRESHOLD,
                        n: int = 10) -> DataFrame:
-    counts = series.hot_days(Inputs(spark, data_dir).city_daily, threshold)
-    return indicators.summer_lengthening(counts, n)
+    inp = Inputs(spark, data_dir)
+    counts = series.hot_days(inp.set_daily, threshold)
+    return inp.for_cities(indicators.summer_lengthening(counts, n))
 
 
 def smoothed_hot_days(spark: SparkSession, data_dir: str, threshold: float = 30.0,
                       window: int = 5) -> DataFrame:
-    counts = series.hot_days(Inputs(spark, data_dir).city_daily, threshold)
-    return indicators.smoothed_hot_days(counts, window)
+    inp = Inputs(spark, data_dir)
+    counts = series.hot_days(inp.set_daily, threshold)
+    return inp.for_cities(indicators.smoothed_hot_days(counts, window))
 
 
 def monthly_anomaly(spark: SparkSession, data_dir: str,
                     baseline=indicators.BASELINE) -> DataFrame:
-    return indicators.monthly_anomaly(Inputs(spark, data_dir).city_daily, baseline)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(indicators.monthly_anomaly(inp.set_daily, baseline))
 
 
 def city_daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.daily_percentiles(Inputs(spark, data_dir).city_daily)
+    inp = Inputs(spark, data_dir)
+    return inp.for_cities(series.daily_percentiles(inp.set_daily))
 
 
 def grid_box(spark: SparkSession, data_dir: str, lat, lon, half_width: float = 0.25) -> DataFrame:
@@ -165,9 +188,9 @@ def kpis_from(city_daily_df: DataFrame, annual: DataFrame) -> DataFrame:
 
 
 def briefing_from(city_daily_df: DataFrame, annual: DataFrame, threshold: float = 30.0) -> DataFrame:
-    """``(label, title, delta_c, n_days, gain_days, record_c, record_year)``.
-
-    The hot-day and summer-day counts come from one yearly aggregate."""
+    """``(label, delta_c, n_days, gain_days, record_c, record_year)``; see
+    ``with_title`` for the title. The hot-day and summer-day counts come from
+    one yearly aggregate."""
     counts = indicators.yearly_counts(city_daily_df, {"hot": threshold,
                                                       "summer": SUMMER_THRESHOLD})
     recent = indicators.recent_hot_days(
@@ -178,33 +201,41 @@ def briefing_from(city_daily_df: DataFrame, annual: DataFrame, threshold: float
     record = series.record_high(city_daily_df)
     return (record.join(delta, "label").join(recent, "label", "left")
             .join(gain, "label", "left")
-            .select("label",
-                    F.concat(F.lit(BRIEFING_TITLE), F.upper(F.col("label"))).alias("title"),
-                    "delta_c", "n_days", "gain_days", "record_c", "record_year"))
+            .select("label", "delta_c", "n_days", "gain_days", "record_c", "record_year"))
+
+
+def with_title(briefing: DataFrame) -> DataFrame:
+    """Adds the briefing title, the label in upper case (full Unicode case
+    mapping)."""
+    title = F.concat(F.lit(BRIEFING_TITLE), F.upper(F.col("label"))).alias("title")
+    return briefing.select("label", title, "delta_c", "n_days", "gain_days", "record_c",
+                           "record_year")
 
 
 def city_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return kpis_from(inp.city_daily, inp.city_annual)
+    return inp.for_cities(kpis_from(inp.set_daily, inp.set_annual))
 
 
 def city_briefing(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return briefing_from(inp.city_daily, inp.city_annual, threshold)
+    return with_title(inp.for_cities(briefing_from(inp.set_daily, inp.set_annual, threshold)))
 
 
 def yearly_table(inp: Inputs, region_annual: DataFrame, heat: float = 30.0,
                  frost: float = 0.0, baseline=indicators.BASELINE) -> DataFrame:
-    """The local-climate yearly table from staged inputs."""
+    """The local-climate yearly table from staged inputs: city series per
+    cell set, copied to labels, then joined with each label's home region."""
     per_year = series.fill_years(
-        series.yearly(inp.city_daily, series.LABEL, city_c=F.avg(F.col("temp_c")),
+        series.yearly(inp.set_daily, series.LABEL, temp_c=F.avg(F.col("temp_c")),
                       hot_days=series.count_above(heat), frost_days=series.count_below(frost)),
         series.LABEL, {"hot_days": 0, "frost_days": 0})
-    anomaly = indicators.annual_anomaly(per_year.withColumnRenamed("city_c", "temp_c"), baseline)
+    anomaly = indicators.annual_anomaly(per_year.select("label", "year", "temp_c"), baseline)
+    per_set = anomaly.join(per_year.select("label", "year", "hot_days", "frost_days"),
+                           ["label", "year"])
     home = inp.cities.groupBy("label").agg(F.min_by("region", "row_id").alias("region"))
     ra = region_annual.select("region", "year", F.col("temp_c").alias("region_c"))
-    return (anomaly.join(per_year.select("label", "year", "hot_days", "frost_days"),
-                         ["label", "year"])
+    return (inp.for_cities(per_set)
             .join(home, "label")
             .join(ra, ["region", "year"], "left")
             .select("label", "year", "region", F.col("temp_c").alias("city_c"), "region_c",
@@ -230,7 +261,7 @@ def run_local_climate(spark: SparkSession, data_dir: str, out_dir: str,
     inp = Inputs(spark, data_dir)
     yearly_table(inp, region_annual_from(inp), heat, frost).write.mode("overwrite") \
         .parquet(f"{out_dir}/local_climate_yearly")
-    kpis_from(inp.city_daily, inp.city_annual).write.mode("overwrite") \
+    inp.for_cities(kpis_from(inp.set_daily, inp.set_annual)).write.mode("overwrite") \
         .parquet(f"{out_dir}/city_kpis")
-    briefing_from(inp.city_daily, inp.city_annual, heat).write.mode("overwrite") \
-        .parquet(f"{out_dir}/city_briefing")
+    with_title(inp.for_cities(briefing_from(inp.set_daily, inp.set_annual, heat))) \
+        .write.mode("overwrite").parquet(f"{out_dir}/city_briefing")

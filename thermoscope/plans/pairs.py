@@ -25,7 +25,7 @@ def city_yearly(city_daily: DataFrame, threshold: float = 30.0, window: int = 5)
 def city_pair_comparison(spark: SparkSession, data_dir: str, pairs,
                          threshold: float = 30.0) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return compare.pair_yearly(city_yearly(inp.city_daily, threshold),
+    return compare.pair_yearly(inp.for_cities(city_yearly(inp.set_daily, threshold)),
                                compare.as_pairs(spark, pairs))
 
 
@@ -36,19 +36,22 @@ def compare_annual(spark: SparkSession, data_dir: str, pairs) -> DataFrame:
 
 def compare_monthly(spark: SparkSession, data_dir: str, pairs) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return compare.compare_monthly(inp.city_daily, compare.as_pairs(spark, pairs))
+    climatology = inp.for_cities(series.monthly_climatology(inp.set_daily))
+    return compare.compare_monthly(climatology, compare.as_pairs(spark, pairs))
 
 
 def compare_hot_days(spark: SparkSession, data_dir: str, pairs,
                      threshold: float = 30.0) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    smoothed = indicators.smoothed_hot_days(series.hot_days(inp.city_daily, threshold))
+    smoothed = inp.for_cities(
+        indicators.smoothed_hot_days(series.hot_days(inp.set_daily, threshold)))
     return compare.compare_hot_days(smoothed, compare.as_pairs(spark, pairs))
 
 
 def compare_daily(spark: SparkSession, data_dir: str, pairs, year: int = 2003) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return compare.compare_daily(inp.city_daily, compare.as_pairs(spark, pairs), year)
+    zoom = inp.for_cities(series.daily_zoom(inp.set_daily, year))
+    return compare.compare_daily(zoom, compare.as_pairs(spark, pairs), year)
 
 
 def run_pair_page(spark: SparkSession, data_dir: str, out_dir: str, pairs,
@@ -56,9 +59,11 @@ def run_pair_page(spark: SparkSession, data_dir: str, out_dir: str, pairs,
     """Job: write the yearly, monthly and daily comparison tables."""
     inp = Inputs(spark, data_dir)
     p = compare.as_pairs(spark, pairs)
-    compare.pair_yearly(city_yearly(inp.city_daily, threshold), p) \
+    compare.pair_yearly(inp.for_cities(city_yearly(inp.set_daily, threshold)), p) \
         .write.mode("overwrite").parquet(f"{out_dir}/city_pair_comparison")
-    compare.compare_monthly(inp.city_daily, p).write.mode("overwrite") \
+    climatology = inp.for_cities(series.monthly_climatology(inp.set_daily))
+    compare.compare_monthly(climatology, p).write.mode("overwrite") \
         .parquet(f"{out_dir}/compare_monthly")
-    compare.compare_daily(inp.city_daily, p, year).write.mode("overwrite") \
+    zoom = inp.for_cities(series.daily_zoom(inp.set_daily, year))
+    compare.compare_daily(zoom, p, year).write.mode("overwrite") \
         .parquet(f"{out_dir}/compare_daily")
