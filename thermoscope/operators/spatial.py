@@ -115,16 +115,32 @@ def cell_sets(cells: DataFrame, labels=None) -> tuple[DataFrame, DataFrame]:
 def set_daily(set_cells: DataFrame, daily: DataFrame) -> DataFrame:
     """``(_rep, obs_date, temp_c)``: plain mean of each cell set per date.
 
-    Hash-partitioning the grid by date first makes the reduction local: the
-    small cell map joins in place and every (set, date) group is complete
-    within its task, so only the compact grid is shuffled, never the join
-    output. The join's fan-out per cell is bounded by geometry (the number of
-    distinct boxes that can contain a cell), not by the number of cities.
+    Neighbouring boxes overlap heavily, so a direct join copies every grid
+    value into every box that contains it. Instead the sum runs in two
+    levels: each set is cut into row segments (the longitudes it covers on
+    one latitude); level 1 sums each distinct segment once per date, level 2
+    adds a set's segments. A value is copied only into the distinct segments
+    of its row, and a set reads one partial per row instead of one value per
+    cell. Sums and counts are exact; the mean is their quotient.
+
+    Hash-partitioning the grid by date first makes both levels local: the
+    small segment maps join in place and every group is complete within its
+    task, so only the compact grid is shuffled, never join output.
     """
-    return (daily.repartition("obs_date")
-            .join(set_cells, ["lat", "lon"])
+    rows = (set_cells.groupBy("_rep", "lat")
+            .agg(F.sort_array(F.collect_list("lon")).alias("_lons")))
+    segments = (rows.select("lat", "_lons").distinct()
+                .withColumn("_seg", F.dense_rank().over(
+                    Window.partitionBy("lat").orderBy("_lons"))))
+    segment_cells = segments.select("lat", "_seg", F.explode("_lons").alias("lon"))
+    set_rows = rows.join(segments, ["lat", "_lons"]).select("_rep", "lat", "_seg")
+    partial = (daily.repartition("obs_date")
+               .join(segment_cells, ["lat", "lon"])
+               .groupBy("obs_date", "lat", "_seg")
+               .agg(F.sum("temp_c").alias("_s"), F.count("temp_c").alias("_n")))
+    return (partial.join(set_rows, ["lat", "_seg"])
             .groupBy("_rep", "obs_date")
-            .agg(F.avg("temp_c").alias("temp_c")))
+            .agg(F.try_divide(F.sum("_s"), F.sum("_n").cast("double")).alias("temp_c")))
 
 
 def to_members(per_set: DataFrame, members: DataFrame, key: str = "label") -> DataFrame:
