@@ -211,3 +211,17 @@ def test_percentiles_are_ranks_of_the_values(spark):
         ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
         assert any(abs(i - q * n) <= 0.01 * n + 1 for i in ranks)
     assert r.p10 <= r.p50 <= r.p90
+
+
+def test_display_texts(spark):
+    from thermoscope.functions.display import city_kpi_cards, country_kpi_cards
+    kpis = spark.createDataFrame([("X", 14.25, 35.44, D(2022, 7, 27), 1.26), ("Y", None, 3.0, None, -0.4)],
+                                 "label string, mean_c double, record_c double, record_date date, delta_c double")
+    got = {r.label: r for r in city_kpi_cards(kpis).collect()}
+    assert (got["X"].mean_text, got["X"].record_text, got["X"].record_date_text, got["X"].delta_text) == \
+        ("14.2°C", "35.4°C", "27/07/2022", "+1.3°C")
+    assert (got["Y"].mean_text, got["Y"].delta_text) == (None, "-0.4°C")
+    row = country_kpi_cards(spark.createDataFrame(
+        [("A", 20.0, "C", 5.0, 0.0)],
+        "hottest string, hottest_c double, coldest string, coldest_c double, delta_c double")).first()
+    assert (row.hottest_text, row.coldest_text, row.delta_text) == ("20.0°C", "5.0°C", "+0.0°C")

@@ -12,10 +12,3 @@ _EDGE_WHITE_SPACE = r"(?U)^\s+|\s+$"
 
 def strip_white_space(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_WHITE_SPACE, "")
-
-
-def signed_text(x: Column, decimals: int = 1) -> Column:
-    """Number with a leading '+' when positive, for display."""
-    body = F.format_number(x, decimals)
-    return F.when(x.isNull(), F.lit(None)).otherwise(
-        F.concat(F.when(x > 0, F.lit("+")).otherwise(F.lit("")), body))
