@@ -19,6 +19,7 @@ from thermoscope.sources.cities import city_ingest, read_city_points
 from thermoscope.sources.countries import country_ingest, read_country_records
 from thermoscope.sources.grid import grid_ingest, read_grid_readings
 from thermoscope.sources.masks import mask_ingest, read_region_weights
+from thermoscope.sources.slabs import read_grid_slabs, slab_ingest
 from thermoscope.sources.tables import table_path
 
 
@@ -40,11 +41,16 @@ class Inputs:
     """Lazily built, staged inputs of a job over ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, unit: str = "auto",
-                 half_widths=spatial.DEFAULT_HALF_WIDTHS):
+                 half_widths=spatial.DEFAULT_HALF_WIDTHS, grid: str = "readings"):
+        """``grid``: 'readings' (the fine grid deliveries) or 'slabs' (the
+        coarse map product); either becomes the same conformed daily grid."""
+        if grid not in ("readings", "slabs"):
+            raise ValueError(f"grid must be 'readings' or 'slabs', not {grid!r}")
         self.spark = spark
         self.data_dir = data_dir
         self.unit = unit
         self.half_widths = half_widths
+        self.grid = grid
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
@@ -56,6 +62,9 @@ class Inputs:
     @cached_property
     def daily(self) -> DataFrame:
         """Conformed daily grid ``(obs_date, lat, lon, temp_c)``, staged."""
+        if self.grid == "slabs":
+            raw = read_grid_slabs(self.spark, self.path("grid_slabs"))
+            return stage(slab_ingest(raw, self.unit))
         return stage(grid_ingest(self.raw_readings, self.unit))
 
     @cached_property

@@ -136,6 +136,14 @@ def city_warming_stripes(spark: SparkSession, data_dir: str,
     return annual_anomaly(spark, data_dir, baseline)
 
 
+def map_warming_stripes(spark: SparkSession, data_dir: str,
+                        baseline=indicators.BASELINE) -> DataFrame:
+    """Warming stripes of every city computed from the coarse map product
+    instead of the fine grid, the archive's other gridded source."""
+    inp = Inputs(spark, data_dir, grid="slabs")
+    return inp.for_cities(indicators.annual_anomaly(inp.set_annual, baseline))
+
+
 def warming_delta(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return inp.for_cities(indicators.warming_delta(inp.set_annual, n))

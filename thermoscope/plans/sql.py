@@ -150,8 +150,8 @@ MASK_INGEST_SQL = _with(_WEIGHTS) + "SELECT region, lat, lon, weight FROM weight
 
 COUNTRY_INGEST_SQL = _COUNTRY + "SELECT country, obs_date, year, temp_c FROM monthly"
 
-SLAB_INGEST_SQL = r"""
-WITH flat AS (
+_SLAB_DAILY = r"""
+flat AS (
   SELECT time,
          DATE '1970-01-01' + CAST(floor(epoch_us(time) / 86400000000.0) AS INTEGER) AS obs_date,
          round(latitude[CAST(floor(p / len(longitude)) AS INTEGER) + 1], 4) AS lat,
@@ -159,14 +159,17 @@ WITH flat AS (
          CASE WHEN isnan(Temperature_C[p + 1]) THEN NULL ELSE Temperature_C[p + 1] END AS v
   FROM (SELECT *, unnest(range(len(Temperature_C))) AS p FROM grid_slabs
         WHERE len(Temperature_C) = len(latitude) * len(longitude))),
-unit AS (
+slab_unit AS (
   SELECT coalesce((SELECT v FROM flat WHERE v IS NOT NULL ORDER BY time, lat, lon, v LIMIT 1) > 200,
-                  false) AS kelvin)
-SELECT obs_date, lat, lon,
-       avg(DISTINCT CASE WHEN (SELECT kelvin FROM unit)
-                         THEN CAST(CAST(v AS FLOAT) - CAST(273.15 AS FLOAT) AS DOUBLE)
-                         ELSE CAST(v AS DOUBLE) END) AS temp_c
-FROM flat GROUP BY ALL"""
+                  false) AS kelvin),
+daily AS (
+  SELECT obs_date, lat, lon,
+         avg(DISTINCT CASE WHEN (SELECT kelvin FROM slab_unit)
+                           THEN CAST(CAST(v AS FLOAT) - CAST(273.15 AS FLOAT) AS DOUBLE)
+                           ELSE CAST(v AS DOUBLE) END) AS temp_c
+  FROM flat GROUP BY ALL)"""
+
+SLAB_INGEST_SQL = _with(_SLAB_DAILY) + "SELECT obs_date, lat, lon, temp_c FROM daily"
 
 # Cities.
 
@@ -182,6 +185,9 @@ CITY_ANNUAL_SQL = _YEARS + "SELECT label, year, temp_c FROM city_annual"
 CITY_WARMING_STRIPES_SQL = _YEARS + """
 SELECT label, year, temp_c, anomaly_c, coalesce(anomaly_c > 0, false) AS is_warm FROM city_anomaly"""
 
+MAP_WARMING_STRIPES_SQL = _with(_SLAB_DAILY, _CITIES, _CITY_DAILY, _CITY_ANNUAL) + """
+SELECT label, year, temp_c, anomaly_c, coalesce(anomaly_c > 0, false) AS is_warm FROM city_anomaly"""
+
 ANNUAL_ANOMALY_SQL = CITY_WARMING_STRIPES_SQL
 
 LONG_TERM_MEAN_SQL = _YEARS + "SELECT label, avg(temp_c) AS mean_c FROM city_annual GROUP BY label"
