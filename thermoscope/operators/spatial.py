@@ -179,22 +179,48 @@ def region_daily(daily: DataFrame, weights: DataFrame, renormalize: bool = False
     The numerator skips missing cells; by default the divisor is the whole
     mask's weight (missing cells pull toward 0, an all-missing day gives 0.0).
     ``renormalize`` divides by the contributing weights instead. A zero
-    divisor gives NULL.
+    divisor gives NULL. A region has a row for every date on which any cell
+    of its mask (of any weight) has a grid row.
+
+    Masks are dense and mostly zero, so the work is split: only cells with a
+    non-zero weight join the grid for the weighted sums, while the dates a
+    region covers come from cell classes (cells covered by the same set of
+    masks), each grid row joining exactly one class. The grid is partitioned
+    by date once, so both joins and all reductions run in place.
     """
-    both = F.col("temp_c").isNotNull() & F.col("weight").isNotNull()
-    # As for cities: partition the grid by date so the mask join and the
-    # (region, date) reduction run in place, without shuffling join output.
-    sums = (region_cells(daily.repartition("obs_date"), weights)
+    contributing = weights.where(F.col("weight").isNotNull() & (F.col("weight") != 0))
+    grid = daily.repartition("obs_date")
+    both = F.col("temp_c").isNotNull()
+    sums = (grid.join(contributing, ["lat", "lon"])
             .groupBy("region", "obs_date")
-            .agg(F.coalesce(F.sum(F.when(both, F.col("temp_c") * F.col("weight"))),
-                            F.lit(0.0)).alias("_num"),
+            .agg(F.sum(F.when(both, F.col("temp_c") * F.col("weight"))).alias("_num"),
                  F.sum(F.when(both, F.col("weight"))).alias("_used")))
+    cell_regions = (weights.groupBy("lat", "lon")
+                    .agg(F.sort_array(F.collect_set("region")).alias("_regions")))
+    # A class is named by its smallest cell, an exact and stable id.
+    classes = (cell_regions.groupBy("_regions")
+               .agg(F.min(F.struct("lat", "lon")).alias("_first"))
+               .select("_regions", F.col("_first.lat").alias("_clat"),
+                       F.col("_first.lon").alias("_clon")))
+    cell_class = cell_regions.join(classes, "_regions").select("lat", "lon", "_clat", "_clon")
+    class_regions = classes.select("_clat", "_clon", F.explode("_regions").alias("region"))
+    covered = (grid.join(cell_class, ["lat", "lon"])
+               .select("_clat", "_clon", "obs_date").distinct()
+               .join(class_regions, ["_clat", "_clon"])
+               .select("region", "obs_date").distinct())
+    days = covered.join(sums, ["region", "obs_date"], "left")
+    num = F.coalesce(F.col("_num"), F.lit(0.0))
     if renormalize:
-        return sums.select("region", "obs_date",
-                           F.try_divide(F.col("_num"), F.col("_used")).alias("temp_c"))
-    return (sums.join(mask_totals(weights), "region")
-            .select("region", "obs_date",
-                    F.try_divide(F.col("_num"), F.col("mask_total")).alias("temp_c")))
+        return days.select("region", "obs_date", F.try_divide(num, F.col("_used")).alias("temp_c"))
+    return (days.join(mask_totals(weights), "region")
+            .select("region", "obs_date", F.try_divide(num, F.col("mask_total")).alias("temp_c")))
+
+
+def masked_regions(daily: DataFrame, weights: DataFrame) -> DataFrame:
+    """Regions whose mask shares at least one cell with the grid (those with
+    regional rows); from the distinct cells, not the daily rows."""
+    cells = daily.select("lat", "lon").distinct()
+    return weights.join(cells, ["lat", "lon"], "left_semi").select("region").distinct()
 
 
 def domain_daily(daily: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def region_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmasked_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return regions.unmasked_regions(inp.cities, regions.masked_region_annual(inp.daily, inp.weights))
+    return regions.unmasked_regions(inp.cities, spatial.masked_regions(inp.daily, inp.weights))
 
 
 def city_vs_region(spark: SparkSession, data_dir: str, selection=None) -> DataFrame:
