@@ -251,7 +251,11 @@ def yearly_table(inp: Inputs, region_annual: DataFrame, heat: float = 30.0,
 
 
 def region_annual_from(inp: Inputs) -> DataFrame:
-    masked = stage(regions.masked_region_annual(inp.daily, inp.weights))
+    """Regional annual series of the city regions (masks of other regions
+    are never reduced)."""
+    city_regions = inp.cities.select("region").distinct()
+    weights = inp.weights.join(city_regions, "region", "left_semi")
+    masked = stage(regions.masked_region_annual(inp.daily, weights))
     return regions.region_annual(inp.cities, masked, regions.domain_annual(inp.daily))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType,
+from pyspark.sql.types import (ArrayType, DateType, DoubleType,
                                FloatType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
@@ -70,5 +70,3 @@ COUNTRY_MONTHLY = StructType([
     StructField("year", IntegerType()),
     StructField("temp_c", DoubleType()),
 ])
-
-QUARANTINE_FLAG = BooleanType()
