@@ -225,3 +225,14 @@ def test_display_texts(spark):
         [("A", 20.0, "C", 5.0, 0.0)],
         "hottest string, hottest_c double, coldest string, coldest_c double, delta_c double")).first()
     assert (row.hottest_text, row.coldest_text, row.delta_text) == ("20.0°C", "5.0°C", "+0.0°C")
+
+
+def test_unit_probe_skips_a_first_day_whose_winners_are_missing(spark):
+    # Day 1's only value is superseded by a missing revision, so the first
+    # kept value is day 2's 281 K: the table is in kelvin.
+    rows = [(TS(2000, 1, 1), 42.0, 1.0, 12.0, "f", TS(2024, 1, 1)),
+            (TS(2000, 1, 1), 42.0, 1.0, float("nan"), "rev", TS(2025, 1, 1)),
+            (TS(2000, 1, 2), 42.0, 1.0, 281.0, "f", TS(2024, 1, 1))]
+    got = sorted((r.obs_date, r.temp_c) for r in grid_ingest(readings(spark, rows)).collect())
+    assert got[0] == (D(2000, 1, 1), None)
+    assert got[1][1] == pytest.approx(float(np.float32(281.0) - np.float32(273.15)))

@@ -21,6 +21,8 @@ spread over all its dates instead of landing in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from thermoscope.functions.units import (KELVIN_PROBE_LIMIT, in_celsius_range,
                                          kelvin_to_celsius_single, nan_to_null)
 
 COORD_DECIMALS = 4
+_MICROS_PER_DAY = 86_400_000_000
 OUT_OF_RANGE = "out_of_range"
 
 
@@ -95,7 +98,11 @@ def detect_kelvin(conformed: DataFrame) -> bool:
                   .agg(F.min("obs_date").alias("d")).first()["d"])
     if first_date is None:
         return False
-    day = conformed.where(F.col("obs_date") == F.lit(first_date))
+    # The date as a UTC time range on the raw column, so Parquet can skip.
+    days = (first_date - dt.date(1970, 1, 1)).days
+    start = F.timestamp_micros(F.lit(days * _MICROS_PER_DAY))
+    end = F.timestamp_micros(F.lit((days + 1) * _MICROS_PER_DAY))
+    day = conformed.where((F.col("time") >= start) & (F.col("time") < end))
     decided = _first_value_is_kelvin(latest_readings(day))
     if decided is None:
         decided = _first_value_is_kelvin(latest_readings(conformed))
