@@ -8,33 +8,18 @@ recomputes the ingest and a lost executor only costs a re-read.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoscope.operators import series, spatial
-from thermoscope.session import checkpoint_root
 from thermoscope.sources.cities import city_ingest, read_city_points
 from thermoscope.sources.countries import country_ingest, read_country_records
 from thermoscope.sources.grid import grid_ingest, read_grid_readings
 from thermoscope.sources.masks import mask_ingest, read_region_weights
 from thermoscope.sources.slabs import read_grid_slabs, slab_ingest
 from thermoscope.sources.tables import table_path
-
-
-def stage(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared checkpoint folder (read from
-    the session's ``spark.checkpoint.dir``) and read it back.
-
-    This cuts the lineage (a lost executor costs a re-read, not a rerun of the
-    ingest) and, unlike an RDD checkpoint, gives the optimizer real file sizes
-    for join planning plus column pruning and filter pushdown on re-reads.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/stage-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+from thermoscope.staging import stage
 
 
 class Inputs:

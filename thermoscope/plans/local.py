@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.operators import catalog, indicators, regions, series, spatial
-from thermoscope.plans.inputs import Inputs, stage
+from thermoscope.plans.inputs import Inputs
+from thermoscope.staging import stage
 
 BRIEFING_TITLE = "RAPPORT CLIMATIQUE : "
 SUMMER_THRESHOLD = 25.0
