@@ -21,8 +21,7 @@ from thermoscope.llm.tables import read_table
 from thermoscope.staging import stage
 
 SEED = 42
-SEGMENTS, SEGMENT_BITS = 2, 32
-MAX_BITS = SEGMENTS * 2 - 2  # with more, both segments could differ by two bits
+MAX_BITS = 2  # with more, both segments could differ by two bits or more
 _BLOCK = 1 << 15
 
 
@@ -56,13 +55,11 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def _variants(prints: DataFrame) -> DataFrame:
-    """Each fingerprint under the wiped variants of its segments: one row for
-    each bit, ``place`` being the wiped bit and ``rest`` the segment without it."""
-    segment = F.shiftrightunsigned("fingerprint", 32)
-    low = F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF))
-    return (prints.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
-            .withColumn("rest", F.expr("~shiftleft(1L, place % 32)").bitwiseAND(
-                F.when(F.col("place") < SEGMENT_BITS, low).otherwise(segment))))
+    """Each node under the wiped variants of its segments, one row for each of the
+    64 bits. ``variant`` holds the wiped bit's number above the segment without it."""
+    return prints.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).select("node", F.expr(
+        "shiftleft(CAST(bit AS LONG), 32) | (shiftrightunsigned(fingerprint, 32 * (bit DIV 32))"
+        " & 4294967295 & ~shiftleft(1L, bit % 32))").alias("variant"))
 
 
 def _neighbour_links(prints: DataFrame) -> DataFrame:
@@ -95,11 +92,12 @@ def links(prints: DataFrame, max_bits: int = 2, crowd: int = 16) -> DataFrame:
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be from 0 to {MAX_BITS}, not {max_bits}")
     variants = _variants(prints)
-    shared = stage(variants.groupBy("place", "rest").agg(F.count("*").alias("sharing")).where("sharing > 1"))
-    rows = stage(variants.join(shared, ["place", "rest"]))
+    shared = stage(variants.groupBy("variant").agg(F.count("*").alias("sharing")).where("sharing > 1"))
+    # Merged at any size: both sides grow with the corpus.
+    rows = stage(variants.join(shared.hint("merge"), "variant").join(prints, "node"))
     few = rows.where(F.col("sharing") <= crowd).drop("sharing")
-    other = few.select("place", "rest", F.col("node").alias("other"), F.col("fingerprint").alias("other_print"))
-    pairs = (few.join(other, ["place", "rest"]).where("node > other")
+    other = few.select("variant", F.col("node").alias("other"), F.col("fingerprint").alias("other_print"))
+    pairs = (few.join(other, "variant").where("node > other")
              .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_print"))) <= max_bits)
              .select("node", "other"))
     crowded = rows.where(F.col("sharing") > crowd).select("node", "fingerprint").distinct()
