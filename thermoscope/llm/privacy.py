@@ -100,10 +100,9 @@ def revealing_words(documents: DataFrame, found: DataFrame, threshold: float, su
     pairs = stage(near.groupBy("entity", "word", "setting").agg(F.count_distinct("doc_id").alias("n"))
                   .groupBy("entity", "word").agg(F.sum("n").alias("both"), F.count("*").alias("settings"))
                   .where(F.col("settings") >= support))
-    words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
-    wanted = stage(pairs.select("word").distinct())
-    spread = stage(words.join(wanted, "word", "left_semi"))
+    spread = stage(documents.select(F.explode(F.array_distinct(F.regexp_extract_all(
+        F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word")).groupBy("word")
+        .agg(F.count("*").alias("with_word")).where(F.col("with_word") >= support))
     values = found.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_value"))
     information = F.log(F.lit(float(total)) / F.col("with_value"))
     shared = F.log(F.col("both") * F.lit(float(total)) / (F.col("with_value") * F.col("with_word")))
