@@ -9,18 +9,18 @@ from thermoscope.plans.inputs import Inputs
 
 
 def readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.readings_quality_report(Inputs(spark, data_dir).raw_readings)
+    return quality.readings_quality_report(Inputs.of(spark, data_dir).raw_readings)
 
 
 def grid_cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.grid_cell_coverage(Inputs(spark, data_dir).daily)
+    return quality.grid_cell_coverage(Inputs.of(spark, data_dir).daily)
 
 
 def city_data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     day_stats = inp.for_cities(quality.daily_stats(inp.set_daily))
     return quality.city_data_coverage(inp.cities, inp.cells, day_stats)
 
 
 def country_data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.country_data_coverage(Inputs(spark, data_dir).monthly)
+    return quality.country_data_coverage(Inputs.of(spark, data_dir).monthly)

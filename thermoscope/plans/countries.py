@@ -13,49 +13,49 @@ START, END = ops.DEFAULT_PERIOD
 
 
 def list_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.list_countries(Inputs(spark, data_dir).monthly)
+    return catalog.list_countries(Inputs.of(spark, data_dir).monthly)
 
 
 def filter_country_period(spark: SparkSession, data_dir: str, countries=None,
                           start: int = START, end: int = END) -> DataFrame:
-    return ops.filter_country_period(Inputs(spark, data_dir).monthly, countries, start, end)
+    return ops.filter_country_period(Inputs.of(spark, data_dir).monthly, countries, start, end)
 
 
 def country_annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.country_annual(Inputs(spark, data_dir).monthly)
+    return ops.country_annual(Inputs.of(spark, data_dir).monthly)
 
 
 def country_comparison(spark: SparkSession, data_dir: str, countries=None,
                        start: int = START, end: int = END) -> DataFrame:
     """Yearly means of the selected countries within the period."""
-    monthly = Inputs(spark, data_dir).monthly
+    monthly = Inputs.of(spark, data_dir).monthly
     return ops.country_annual(ops.filter_country_period(monthly, countries, start, end))
 
 
 def country_period_mean(spark: SparkSession, data_dir: str, countries=None,
                         start: int = START, end: int = END) -> DataFrame:
-    return ops.country_period_mean(Inputs(spark, data_dir).monthly, countries, start, end)
+    return ops.country_period_mean(Inputs.of(spark, data_dir).monthly, countries, start, end)
 
 
 def country_trend(spark: SparkSession, data_dir: str, countries=None,
                   start: int = START, end: int = END) -> DataFrame:
-    return ops.country_trend(Inputs(spark, data_dir).monthly, countries, start, end)
+    return ops.country_trend(Inputs.of(spark, data_dir).monthly, countries, start, end)
 
 
 def country_extremes(spark: SparkSession, data_dir: str, countries=None,
                      start: int = START, end: int = END) -> DataFrame:
-    return ops.country_extremes(Inputs(spark, data_dir).monthly, countries, start, end)
+    return ops.country_extremes(Inputs.of(spark, data_dir).monthly, countries, start, end)
 
 
 def country_kpis(spark: SparkSession, data_dir: str, countries=None,
                  start: int = START, end: int = END) -> DataFrame:
-    return ops.country_kpis(Inputs(spark, data_dir).monthly, countries, start, end)
+    return ops.country_kpis(Inputs.of(spark, data_dir).monthly, countries, start, end)
 
 
 def run_country_page(spark: SparkSession, data_dir: str, out_dir: str, countries=None,
                      start: int = START, end: int = END) -> None:
     """Job: write the yearly table and the KPI row for one selection."""
-    monthly = Inputs(spark, data_dir).monthly
+    monthly = Inputs.of(spark, data_dir).monthly
     ops.country_annual(ops.filter_country_period(monthly, countries, start, end)) \
         .write.mode("overwrite").parquet(f"{out_dir}/country_comparison")
     ops.country_kpis(monthly, countries, start, end).write.mode("overwrite") \

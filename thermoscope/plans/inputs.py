@@ -11,11 +11,13 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from thermoscope.functions.dates import utc_date
 from thermoscope.operators import series, spatial
 from thermoscope.sources.cities import city_ingest, read_city_points
 from thermoscope.sources.countries import country_ingest, read_country_records
-from thermoscope.sources.grid import grid_ingest, read_grid_readings
+from thermoscope.sources.grid import grid_ingest, read_daily_grid, read_grid_readings
 from thermoscope.sources.masks import mask_ingest, read_region_weights
 from thermoscope.sources.slabs import read_grid_slabs, slab_ingest
 from thermoscope.sources.tables import table_path
@@ -26,9 +28,12 @@ class Inputs:
     """Lazily built, staged inputs of a job over ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, unit: str = "auto",
-                 half_widths=spatial.DEFAULT_HALF_WIDTHS, grid: str = "readings"):
+                 half_widths=spatial.DEFAULT_HALF_WIDTHS, grid: str = "readings",
+                 stored_grid: str | None = None):
         """``grid``: 'readings' (the fine grid deliveries) or 'slabs' (the
-        coarse map product); either becomes the same conformed daily grid."""
+        coarse map product); either becomes the same conformed daily grid.
+        ``stored_grid``: path of a daily grid written by an ingest job, which
+        is then read as it is instead of ingesting the deliveries again."""
         if grid not in ("readings", "slabs"):
             raise ValueError(f"grid must be 'readings' or 'slabs', not {grid!r}")
         self.spark = spark
@@ -36,6 +41,13 @@ class Inputs:
         self.unit = unit
         self.half_widths = half_widths
         self.grid = grid
+        self.stored_grid = stored_grid
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | Inputs) -> Inputs:
+        """The inputs of a folder of tables, or ``source`` itself when it is
+        such inputs already: pages that share them share their ingest."""
+        return source if isinstance(source, cls) else cls(spark, source)
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
@@ -46,12 +58,21 @@ class Inputs:
 
     @cached_property
     def daily(self) -> DataFrame:
-        """Conformed daily grid ``(obs_date, lat, lon, temp_c)``, staged."""
+        """Conformed daily grid ``(obs_date, lat, lon, temp_c)``, stored or staged."""
+        if self.stored_grid:
+            return read_daily_grid(self.spark, self.stored_grid)
         if self.grid == "slabs":
             raw = read_grid_slabs(self.spark, self.path("grid_slabs"))
             return stage(slab_ingest(raw, self.unit))
         return stage(grid_ingest(self.raw_readings, self.unit))
 
+    @property
+    def dates(self) -> DataFrame:
+        """``obs_date`` of the daily grid's rows, without building it."""
+        if self.stored_grid or self.grid == "slabs":
+            return self.daily.select("obs_date")
+        return self.raw_readings.select(utc_date(F.col("time")).alias("obs_date"))
+
     @cached_property
     def cities(self) -> DataFrame:
         return city_ingest(read_city_points(self.spark, self.path("city_points")))

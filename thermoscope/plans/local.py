@@ -14,120 +14,121 @@ SUMMER_THRESHOLD = 25.0
 
 
 def cities_in_region(spark: SparkSession, data_dir: str, region: str | None = None) -> DataFrame:
-    return catalog.cities_in_region(Inputs(spark, data_dir).cities, region)
+    return catalog.cities_in_region(Inputs.of(spark, data_dir).cities, region)
 
 
 def list_cities(spark: SparkSession, data_dir: str, region: str | None = None) -> DataFrame:
-    return catalog.list_cities(Inputs(spark, data_dir).cities, region)
+    return catalog.list_cities(Inputs.of(spark, data_dir).cities, region)
 
 
 def list_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.list_regions(Inputs(spark, data_dir).cities)
+    return catalog.list_regions(Inputs.of(spark, data_dir).cities)
 
 
 def list_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.list_years(Inputs(spark, data_dir).daily)
+    return catalog.list_years(Inputs.of(spark, data_dir).dates)
 
 
 def city_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.city_namesakes(Inputs(spark, data_dir).cities)
+    return catalog.city_namesakes(Inputs.of(spark, data_dir).cities)
 
 
 def resolve_cities(spark: SparkSession, data_dir: str, labels=None) -> DataFrame:
-    return spatial.resolve_cities(Inputs(spark, data_dir).cities, labels)
+    return spatial.resolve_cities(Inputs.of(spark, data_dir).cities, labels)
 
 
 def city_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).cells
+    return Inputs.of(spark, data_dir).cells
 
 
 def city_daily(spark: SparkSession, data_dir: str, labels=None) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     if labels is None:
         return inp.city_daily
     return spatial.city_daily(inp.cells, inp.daily, labels)
 
 
 def city_annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).city_annual
+    return Inputs.of(spark, data_dir).city_annual
 
 
 # Per-city indicators are computed once per distinct cell set (``set_daily``,
 # ``set_annual``) and then copied to every label of the set.
 
 def daily_zoom(spark: SparkSession, data_dir: str, year: int = 2003) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.daily_zoom(inp.set_daily, year))
 
 
 def reference_year_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.reference_year_zoom(inp.set_daily))
 
 
-def threshold_days(spark: SparkSession, data_dir: str, above: float | None = 30.0,
+def threshold_days(spark: SparkSession, data_dir: str, above: float | None = None,
                    below: float | None = None) -> DataFrame:
-    if below is not None:
-        above = None
-    inp = Inputs(spark, data_dir)
+    """City-days beyond one threshold; above 30 degrees when none is given."""
+    if above is None and below is None:
+        above = 30.0
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.threshold_days(inp.set_daily, above, below))
 
 
 def long_term_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.long_term_mean(inp.set_annual))
 
 
 def record_high(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.record_high(inp.set_daily))
 
 
 def hot_days(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.hot_days(inp.set_daily, threshold))
 
 
 def frost_days(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.frost_days(inp.set_daily, threshold))
 
 
 def hot_days_threshold_sweep(spark: SparkSession, data_dir: str,
                              thresholds=range(25, 41)) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.threshold_sweep(inp.set_daily, list(thresholds), above=True))
 
 
 def frost_days_threshold_sweep(spark: SparkSession, data_dir: str,
                                thresholds=range(-20, 1)) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.threshold_sweep(inp.set_daily, list(thresholds), above=False))
 
 
 def monthly_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.monthly_matrix(inp.set_daily))
 
 
 def monthly_climatology(spark: SparkSession, data_dir: str, period=None) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.monthly_climatology(inp.set_daily, period))
 
 
 def seasonal_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.seasonal_means(inp.set_daily))
 
 
 def zoom_envelope(spark: SparkSession, data_dir: str, year: int = 2003) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.zoom_envelope(inp.set_daily, year))
 
 
 def annual_anomaly(spark: SparkSession, data_dir: str,
                    baseline=indicators.BASELINE) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(indicators.annual_anomaly(inp.set_annual, baseline))
 
 
@@ -146,45 +147,45 @@ def map_warming_stripes(spark: SparkSession, data_dir: str,
 
 
 def warming_delta(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(indicators.warming_delta(inp.set_annual, n))
 
 
 def recent_hot_days(spark: SparkSession, data_dir: str, threshold: float = 30.0,
                     n: int = 5) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     counts = series.hot_days(inp.set_daily, threshold)
     return inp.for_cities(indicators.recent_hot_days(counts, n))
 
 
 def summer_lengthening(spark: SparkSession, data_dir: str, threshold: float = SUMMER_THRESHOLD,
                        n: int = 10) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     counts = series.hot_days(inp.set_daily, threshold)
     return inp.for_cities(indicators.summer_lengthening(counts, n))
 
 
 def smoothed_hot_days(spark: SparkSession, data_dir: str, threshold: float = 30.0,
                       window: int = 5) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     counts = series.hot_days(inp.set_daily, threshold)
     return inp.for_cities(indicators.smoothed_hot_days(counts, window))
 
 
 def monthly_anomaly(spark: SparkSession, data_dir: str,
                     baseline=indicators.BASELINE) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(indicators.monthly_anomaly(inp.set_daily, baseline))
 
 
 def city_daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.daily_percentiles(inp.set_daily))
 
 
 def grid_box(spark: SparkSession, data_dir: str, lat, lon, half_width: float = 0.25) -> DataFrame:
     """Grid values in a square around a point (floats or scalar Columns)."""
-    return spatial.grid_box(Inputs(spark, data_dir).daily, lat, lon, half_width)
+    return spatial.grid_box(Inputs.of(spark, data_dir).daily, lat, lon, half_width)
 
 
 # KPI and briefing tables.
@@ -222,12 +223,12 @@ def with_title(briefing: DataFrame) -> DataFrame:
 
 
 def city_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return inp.for_cities(kpis_from(inp.set_daily, inp.set_annual))
 
 
 def city_briefing(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return with_title(inp.for_cities(briefing_from(inp.set_daily, inp.set_annual, threshold)))
 
 
@@ -264,14 +265,14 @@ def local_climate_yearly(spark: SparkSession, data_dir: str, heat: float = 30.0,
                          frost: float = 0.0) -> DataFrame:
     """Every city's yearly page: city and regional means, anomaly, hot and
     frost days."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return yearly_table(inp, region_annual_from(inp), heat, frost)
 
 
 def run_local_climate(spark: SparkSession, data_dir: str, out_dir: str,
                       heat: float = 30.0, frost: float = 0.0) -> None:
     """Job: write the yearly table, the KPI table and the briefing table."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     yearly_table(inp, region_annual_from(inp), heat, frost).write.mode("overwrite") \
         .parquet(f"{out_dir}/local_climate_yearly")
     inp.for_cities(kpis_from(inp.set_daily, inp.set_annual)).write.mode("overwrite") \

@@ -24,32 +24,32 @@ def city_yearly(city_daily: DataFrame, threshold: float = 30.0, window: int = 5)
 
 def city_pair_comparison(spark: SparkSession, data_dir: str, pairs,
                          threshold: float = 30.0) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return compare.pair_yearly(inp.for_cities(city_yearly(inp.set_daily, threshold)),
                                compare.as_pairs(spark, pairs))
 
 
 def compare_annual(spark: SparkSession, data_dir: str, pairs) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return compare.compare_annual(inp.city_annual, compare.as_pairs(spark, pairs))
 
 
 def compare_monthly(spark: SparkSession, data_dir: str, pairs) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     climatology = inp.for_cities(series.monthly_climatology(inp.set_daily))
     return compare.compare_monthly(climatology, compare.as_pairs(spark, pairs))
 
 
 def compare_hot_days(spark: SparkSession, data_dir: str, pairs,
                      threshold: float = 30.0) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     smoothed = inp.for_cities(
         indicators.smoothed_hot_days(series.hot_days(inp.set_daily, threshold)))
     return compare.compare_hot_days(smoothed, compare.as_pairs(spark, pairs))
 
 
 def compare_daily(spark: SparkSession, data_dir: str, pairs, year: int = 2003) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     zoom = inp.for_cities(series.daily_zoom(inp.set_daily, year))
     return compare.compare_daily(zoom, compare.as_pairs(spark, pairs), year)
 
@@ -57,7 +57,7 @@ def compare_daily(spark: SparkSession, data_dir: str, pairs, year: int = 2003) -
 def run_pair_page(spark: SparkSession, data_dir: str, out_dir: str, pairs,
                   threshold: float = 30.0, year: int = 2003) -> None:
     """Job: write the yearly, monthly and daily comparison tables."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     p = compare.as_pairs(spark, pairs)
     compare.pair_yearly(inp.for_cities(city_yearly(inp.set_daily, threshold)), p) \
         .write.mode("overwrite").parquet(f"{out_dir}/city_pair_comparison")

@@ -12,25 +12,25 @@ from thermoscope.plans.local import region_annual_from
 
 
 def region_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return spatial.region_cells(inp.daily, inp.weights)
 
 
 def region_daily(spark: SparkSession, data_dir: str, renormalize: bool = False) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return spatial.region_daily(inp.daily, inp.weights, renormalize)
 
 
 def domain_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.domain_daily(Inputs(spark, data_dir).daily)
+    return spatial.domain_daily(Inputs.of(spark, data_dir).daily)
 
 
 def domain_annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.domain_annual(Inputs(spark, data_dir).daily)
+    return regions.domain_annual(Inputs.of(spark, data_dir).daily)
 
 
 def region_annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    return region_annual_from(Inputs(spark, data_dir))
+    return region_annual_from(Inputs.of(spark, data_dir))
 
 
 def region_warming_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def region_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmasked_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     return regions.unmasked_regions(inp.cities, spatial.masked_regions(inp.daily, inp.weights))
 
 
@@ -51,7 +51,7 @@ def city_vs_region(spark: SparkSession, data_dir: str, selection=None) -> DataFr
     or DataFrame of ``(label, region)``; by default each label is compared
     with the region of its first gazetteer row and with all regions (NULL),
     the page's two views."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs.of(spark, data_dir)
     if selection is None:
         home = inp.cities.groupBy("label").agg(F.min_by("region", "row_id").alias("region"))
         sel = home.unionByName(home.select("label", F.lit(None).cast("string").alias("region")))

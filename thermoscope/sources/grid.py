@@ -160,7 +160,7 @@ def write_daily_grid(daily: DataFrame, path: str, mode: str = "overwrite") -> No
     (daily.withColumn("year", year_of(F.col("obs_date")))
      .repartitionByRange("obs_date", "lat", "lon")
      .sortWithinPartitions("obs_date", "lat", "lon")
-     .write.mode(mode).partitionBy("year").parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("year").parquet(path))
 
 
 def read_daily_grid(spark: SparkSession, path: str) -> DataFrame:

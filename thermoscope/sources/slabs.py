@@ -80,4 +80,4 @@ def run_slab_ingest(spark: SparkSession, raw_path: str, out_dir: str) -> None:
     (slab_ingest(raw).withColumn("year", year_of(F.col("obs_date")))
      .repartitionByRange("obs_date", "lat", "lon")
      .sortWithinPartitions("obs_date", "lat", "lon")
-     .write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/slab_grid"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(f"{out_dir}/slab_grid"))
