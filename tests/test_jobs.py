@@ -41,3 +41,15 @@ def test_merging_a_batch_twice_changes_nothing(spark, data_root):
     late = raw.where(F.col("source_file").contains("rev"))
     store.merge(late)
     assert sorted(store.daily().collect()) == first
+
+
+def test_ingest_jobs_write_what_they_return_and_set_bad_rows_aside(spark, tmp_path):
+    """Country records with made-up faults: an invalid date and a missing value."""
+    raw = spark.createDataFrame(
+        [("2000-01-01", 1.5, 0.1, "Valania"), ("2000-13-01", 2.0, 0.1, "Valania"), ("2000-02-01", None, None, "Valania")],
+        "dt string, AverageTemperature double, AverageTemperatureUncertainty double, Country string")
+    raw.write.parquet(str(tmp_path / "country_records.parquet"))
+    out = str(tmp_path / "out")
+    rows = ingest.country_ingest(spark, str(tmp_path), out).orderBy("obs_date").collect()
+    assert [(str(r.obs_date), r.year, r.temp_c) for r in rows] == [("2000-01-01", 2000, 1.5), ("2000-02-01", 2000, None)]
+    assert [r.dt for r in spark.read.parquet(f"{out}/country_quarantine").collect()] == ["2000-13-01"]

@@ -30,6 +30,7 @@ from thermoscope import schemas
 from thermoscope.functions.dates import utc_date, year_of
 from thermoscope.functions.units import (KELVIN_PROBE_LIMIT, in_celsius_range,
                                          kelvin_to_celsius_single, nan_to_null)
+from thermoscope.staging import stage
 
 COORD_DECIMALS = 4
 _MICROS_PER_DAY = 86_400_000_000
@@ -164,7 +165,7 @@ def write_daily_grid(daily: DataFrame, path: str, mode: str = "overwrite") -> No
 
 
 def read_daily_grid(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("obs_date", "lat", "lon", "temp_c")
+    return spark.read.schema(schemas.DAILY_GRID).parquet(path).select(schemas.DAILY_GRID.names)
 
 
 def run_grid_ingest(spark: SparkSession, raw_path: str, out_dir: str,
@@ -173,6 +174,6 @@ def run_grid_ingest(spark: SparkSession, raw_path: str, out_dir: str,
     ``<out>/grid_quarantine`` (out-of-range readings with their reason)."""
     conformed = conform_readings(read_grid_readings(spark, raw_path))
     kelvin = unit_is_kelvin(conformed, unit)
-    celsius = to_celsius(latest_readings(conformed), kelvin)
+    celsius = stage(to_celsius(latest_readings(conformed), kelvin))
     quarantined(celsius).write.mode("overwrite").parquet(f"{out_dir}/grid_quarantine")
     write_daily_grid(daily_means(celsius), f"{out_dir}/daily_grid")
