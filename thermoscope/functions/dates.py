@@ -22,10 +22,6 @@ def month_of(d: Column) -> Column:
     return F.month(d).cast("int")
 
 
-def year_start(year: int) -> Column:
-    return F.make_date(F.lit(year), F.lit(1), F.lit(1))
-
-
 def in_year(d: Column, year: int) -> Column:
     """``d`` falls in calendar ``year``; a date range, so Parquet can prune it."""
     return (d >= F.make_date(F.lit(year), F.lit(1), F.lit(1))) & (
