@@ -76,6 +76,20 @@ def hot_days(daily: DataFrame, threshold: float = 30.0, keys: Sequence[str] = LA
     return fill_years(yearly(daily, keys, n_days=count_above(threshold)), keys, {"n_days": 0})
 
 
+def heatwaves(daily: DataFrame, threshold: float = 30.0, min_days: int = 3,
+              keys: Sequence[str] = LABEL) -> DataFrame:
+    """``(<keys>, start_date, end_date, n_days, peak_c)``: the longest possible runs of
+    ``min_days`` or more consecutive dates, each strictly above ``threshold``. A missing date or value
+    ends a run; a new year doesn't. Dates minus their rank agree within a run."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("obs_date"))
+    return (daily.where(F.col("temp_c") > F.lit(threshold))
+            .withColumn("_run", F.date_sub("obs_date", rank))
+            .groupBy(*keys, "_run")
+            .agg(F.min("obs_date").alias("start_date"), F.max("obs_date").alias("end_date"),
+                 F.count("*").alias("n_days"), F.max("temp_c").alias("peak_c"))
+            .where(F.col("n_days") >= min_days).drop("_run"))
+
+
 def frost_days(daily: DataFrame, threshold: float = 0.0, keys: Sequence[str] = LABEL) -> DataFrame:
     """``(<keys>, year, n_days)``: days strictly below ``threshold``, 0-filled."""
     return fill_years(yearly(daily, keys, n_days=count_below(threshold)), keys, {"n_days": 0})

@@ -89,6 +89,12 @@ def hot_days(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> Dat
     return inp.for_cities(series.hot_days(inp.set_daily, threshold))
 
 
+def heatwaves(spark: SparkSession, data_dir: str, threshold: float = 30.0, min_days: int = 3) -> DataFrame:
+    """Every city's runs of consecutive hot days, with their length and peak."""
+    inp = Inputs.of(spark, data_dir)
+    return inp.for_cities(series.heatwaves(inp.set_daily, threshold, min_days))
+
+
 def frost_days(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
     inp = Inputs.of(spark, data_dir)
     return inp.for_cities(series.frost_days(inp.set_daily, threshold))
