@@ -94,3 +94,13 @@ def test_repeated_runs_of_lines_go(spark):
     assert [rows[i].text for i in range(7)] == [texts[0], "c", texts[2], None, "", "d", "p"]
     assert [rows[i].removed_lines for i in range(7)] == [0, 4, 0, 0, 0, 4, 5]
     assert remove_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_long_passages_go_however_few_lines_they_have(spark):
+    def words(n, first):
+        return " ".join(f"w{first + i}" for i in range(n))
+
+    passage, pair, short = words(60, 0), words(30, 100) + "\n" + words(30, 200), words(49, 300)
+    texts = [f"a\n{passage}\nb", f"c\n{passage}", f"d\n{pair}\ne", f"{pair}\nf", short, f"{short}\ng", passage]
+    rows = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(7)] == [texts[0], "c", texts[2], "f", texts[4], texts[5], ""]

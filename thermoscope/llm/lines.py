@@ -21,19 +21,27 @@ from thermoscope.staging import stage
 _RUNS = "array<struct<start:int,end:int>>"
 
 
-def fingerprints(hashes: np.ndarray, group: int, window: int) -> list[tuple[int, int]]:
-    """``(hash, place)`` of the smallest group hash in each window; of equal
-    ones, the last. Texts with fewer groups than a window are one window."""
-    n = len(hashes) - group + 1
-    if n < 1:
-        return []
+def _run_ends(words: np.ndarray, lines: int, least_words: int) -> np.ndarray:
+    """For each line, the end of the shortest run from it that has ``lines`` lines or
+    ``least_words`` words. Runs that the text is too short for are left out; those
+    are the last ones."""
+    total = np.concatenate([[0], np.cumsum(words)])
+    ends = np.minimum(np.arange(len(words)) + lines, np.searchsorted(total, total[:-1] + least_words))
+    return ends[ends <= len(words)]
+
+
+def fingerprints(hashes: np.ndarray, words: np.ndarray, group: int, window: int,
+                 least_words: int) -> list[tuple[int, int]]:
+    """``(hash, place)`` of the smallest group hash in each window; of equal ones, the
+    last. A group has ``group`` lines and a window ``group + window - 1``, but either
+    ends sooner once it has ``least_words`` words: one long line is a window."""
     data = np.ascontiguousarray(hashes, dtype="<i8").tobytes()
-    groups = np.array([xxhash.xxh3_64_intdigest(data[8 * i:8 * (i + group)]) for i in range(n)],
-                      dtype=np.uint64).view(np.int64)
-    width = min(window, n)
-    windows = np.lib.stride_tricks.sliding_window_view(groups, width)[:, ::-1]
-    places = np.unique(np.arange(n - width + 1) + width - 1 - windows.argmin(axis=1))
-    return list(zip(groups[places].tolist(), places.tolist()))
+    ends = _run_ends(words, group, least_words)
+    groups = [xxhash.xxh3_64_intdigest(data[8 * start:8 * end]) for start, end in enumerate(ends.tolist())]
+    last = np.searchsorted(ends, _run_ends(words, group + window - 1, least_words), side="right")
+    places = {min(range(start, stop), key=lambda place: (groups[place], -place))
+              for start, stop in enumerate(last.tolist())}
+    return [(groups[place] - (groups[place] >> 63 << 64), place) for place in sorted(places)]
 
 
 def matching_run(first: np.ndarray, later: np.ndarray, place: int, other: int) -> tuple[int, int]:
@@ -46,24 +54,26 @@ def matching_run(first: np.ndarray, later: np.ndarray, place: int, other: int) -
     return (other - same(first[:place][::-1], later[:other][::-1]), other + same(first[place:], later[other:]))
 
 
-def repeated_runs(documents: DataFrame, group: int = 2, window: int = 2) -> DataFrame:
+def repeated_runs(documents: DataFrame, group: int = 2, window: int = 2, least_words: int = 50) -> DataFrame:
     """``doc_id, runs``: the runs of lines (numbered from 0, ``end`` exclusive) that stood earlier.
 
-    Documents are ordered by ``doc_id``, lines by their place. Any run of
-    ``group + window - 1`` lines or more that stood earlier is found, at least around its
-    fingerprint; shorter matches are left alone. The first occurrence of a line is never
-    part of a run.
+    Documents are ordered by ``doc_id``, lines by their place. A run counts if it has
+    ``group + window - 1`` lines, or ``least_words`` words in however few lines. It is
+    compared with the first place of its fingerprint; shorter matches are left
+    alone. The first occurrence of a line is never part of a run.
     """
     least = group + window - 1
-    text = F.coalesce("text", F.lit(""))
+    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     hashed = stage(documents.where("doc_id is not null").select(
-        "doc_id", F.transform(F.split(text, "\n", -1), lambda line: F.xxhash64(line)).alias("hashes")))
+        "doc_id", F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
+        F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))).alias("words")))
 
     @F.pandas_udf("array<struct<hash:long,place:int>>")
-    def select(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda hashes: [{"hash": h, "place": p} for h, p in fingerprints(hashes, group, window)])
+    def select(hashes: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([[{"hash": h, "place": p} for h, p in fingerprints(*row, group, window, least_words)]
+                          for row in zip(hashes, words)])
 
-    marks = stage(hashed.where(F.size("hashes") >= least).select("doc_id", F.explode(select("hashes")).alias("mark"))
+    marks = stage(hashed.select("doc_id", F.explode(select("hashes", "words")).alias("mark"))
                   .select("doc_id", "mark.hash", "mark.place"))
     firsts = stage(marks.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
                    .where("n > 1").select("hash", F.col("first.doc_id").alias("first_id"),
@@ -74,23 +84,24 @@ def repeated_runs(documents: DataFrame, group: int = 2, window: int = 2) -> Data
     compared = stage(again).join(first_hashes, "first_id").join(hashed, "doc_id")
 
     @F.pandas_udf(_RUNS)
-    def extend(first: pd.Series, later: pd.Series, places: pd.Series) -> pd.Series:
-        def runs(first: np.ndarray, later: np.ndarray, places: np.ndarray) -> list[dict[str, int]]:
+    def extend(first: pd.Series, later: pd.Series, words: pd.Series, places: pd.Series) -> pd.Series:
+        def runs(first: np.ndarray, later: np.ndarray, words: np.ndarray, places: np.ndarray) -> list[dict[str, int]]:
             found = {matching_run(first, later, p["first_place"], p["place"]) for p in places}
-            return [{"start": a, "end": b} for a, b in sorted(found) if b - a >= least]
+            return [{"start": a, "end": b} for a, b in sorted(found)
+                    if b - a >= least or words[a:b].sum() >= least_words]
 
-        return pd.Series([runs(*row) for row in zip(first, later, places)])
+        return pd.Series([runs(*row) for row in zip(first, later, words, places)])
 
-    runs = compared.select("doc_id", F.explode(extend("first_hashes", "hashes", "places")).alias("run"))
+    runs = compared.select("doc_id", F.explode(extend("first_hashes", "hashes", "words", "places")).alias("run"))
     return runs.groupBy("doc_id").agg(F.array_sort(F.collect_set("run")).alias("runs"))
 
 
-def remove_repeated_lines(documents: DataFrame, group: int = 2, window: int = 2) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, group: int = 2, window: int = 2, least_words: int = 50) -> DataFrame:
     """The documents without lines that ``repeated_runs`` finds, with their own
     columns and ``removed_lines`` (in place of a column of that name). A document may
     end up empty. Null texts stay null. Rows that repeat a ``doc_id`` count as one
     document; a row without ``doc_id`` is left as it is."""
-    runs = stage(repeated_runs(documents, group, window)).select(F.struct("doc_id").alias("_key"), "runs")
+    runs = stage(repeated_runs(documents, group, window, least_words)).select(F.struct("doc_id").alias("_key"), "runs")
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"))
     both = rows.join(runs, F.col("_row.doc_id") == F.col("_key.doc_id"), "left")
     lines = F.split("_row.text", "\n", -1)
