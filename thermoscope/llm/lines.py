@@ -103,7 +103,8 @@ def remove_repeated_lines(documents: DataFrame, group: int = 2, window: int = 2,
     document; a row without ``doc_id`` is left as it is."""
     runs = stage(repeated_runs(documents, group, window, least_words)).select(F.struct("doc_id").alias("_key"), "runs")
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"))
-    both = rows.join(runs, F.col("_row.doc_id") == F.col("_key.doc_id"), "left")
+    # Merged at any size: both sides grow with the corpus.
+    both = rows.join(runs.hint("merge"), F.col("_row.doc_id") == F.col("_key.doc_id"), "left")
     lines = F.split("_row.text", "\n", -1)
     kept = F.filter(lines, lambda line, i: ~F.exists("runs", lambda run: (run["start"] <= i) & (i < run["end"])))
     changed = F.col("runs").isNotNull() & F.col("_row.text").isNotNull()
