@@ -53,3 +53,14 @@ def test_ingest_jobs_write_what_they_return_and_set_bad_rows_aside(spark, tmp_pa
     rows = ingest.country_ingest(spark, str(tmp_path), out).orderBy("obs_date").collect()
     assert [(str(r.obs_date), r.year, r.temp_c) for r in rows] == [("2000-01-01", 2000, 1.5), ("2000-02-01", 2000, None)]
     assert [r.dt for r in spark.read.parquet(f"{out}/country_quarantine").collect()] == ["2000-13-01"]
+
+
+def test_country_page_from_csv_finds_columns_by_name(spark, tmp_path):
+    """A made-up file with awkward names, an empty temperature and an invalid date."""
+    (tmp_path / "in.csv").write_text(
+        'Note,Country,AverageTemperature,dt\n"a, ""b""", Île ,1.5,2000-01-01\n,"Two\nlines, ""x""",,2000-01-01\n'
+        'x, Île ,2.5,2000-02-01\nx, Île ,9,2000-02-31\n', encoding="utf-8")
+    rows = countries.country_page_from_csv(spark, str(tmp_path / "in.csv"), out_dir=str(tmp_path / "out")).collect()
+    assert {tuple(r) for r in rows} == {(" Île ", 2000, 2.0), ('Two\nlines, "x"', 2000, None)}
+    assert spark.read.parquet(str(tmp_path / "out" / "country_quarantine")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "out" / "country_kpis")).first().hottest == " Île "

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoscope.operators.fanout import expand_to_members
@@ -57,7 +57,7 @@ def grid_cells(daily: DataFrame) -> DataFrame:
         F.bool_or(F.col("temp_c").isNotNull()).alias("has_value"))
 
 
-def _inside(h: float) -> F.Column:
+def _inside(h: float) -> Column:
     return (F.col("lat").between(F.col("c_lat") - F.lit(h), F.col("c_lat") + F.lit(h))
             & F.col("lon").between(F.col("c_lon") - F.lit(h), F.col("c_lon") + F.lit(h)))
 
@@ -94,6 +94,29 @@ def city_cells(resolved: DataFrame, daily: DataFrame,
             .select("label", "lat", "lon", "half_width"))
 
 
+def mask_region_of_cities(cities: DataFrame, weights: DataFrame, half_width: float = 0.25) -> DataFrame:
+    """``(row_id, label, listed_region, mask_region, agrees)``: the region whose mask
+    has the cell nearest to each gazetteer row, within a square around it. Of equally
+    near cells, the larger weight wins, then the smaller name."""
+    def bucket(value: Column) -> Column:
+        return F.floor(value / half_width)
+
+    def around(centre: str) -> Column:
+        return F.explode(F.sequence(bucket(F.col(centre) - half_width), bucket(F.col(centre) + half_width)))
+
+    cells = weights.where("weight > 0").withColumn("_bl", bucket(F.col("lat"))).withColumn("_bo", bucket(F.col("lon")))
+    points = (cities.where("lat is not null and lon is not null")
+              .select("row_id", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"))
+              .withColumn("_bl", around("c_lat")).withColumn("_bo", around("c_lon")))
+    away = F.round(F.hypot(F.col("lat") - F.col("c_lat"), F.col("lon") - F.col("c_lon")), 6)
+    nearest = (points.join(cells, ["_bl", "_bo"]).where(_inside(half_width)).groupBy("row_id")
+               .agg(F.min(F.struct(away.alias("away"), (-F.col("weight")).alias("order"), "region")).alias("best"))
+               .select("row_id", F.col("best.region").alias("mask_region")))
+    return cities.join(nearest, "row_id", "left").select(
+        "row_id", "label", F.col("region").alias("listed_region"), "mask_region",
+        F.coalesce(F.col("region") == F.col("mask_region"), F.lit(False)).alias("agrees"))
+
+
 def cell_sets(cells: DataFrame, labels=None) -> tuple[DataFrame, DataFrame]:
     """Group labels by identical cell sets.
 

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoscope import schemas
 from thermoscope.functions.dates import utc_date
 from thermoscope.operators import series, spatial
 from thermoscope.sources.cities import city_ingest, read_city_points
@@ -49,6 +50,15 @@ class Inputs:
         such inputs already: pages that share them share their ingest."""
         return source if isinstance(source, cls) else cls(spark, source)
 
+    @classmethod
+    def stored(cls, spark: SparkSession, folder: str) -> Inputs:
+        """The tables that the ingest jobs wrote to ``folder``; no delivery is read."""
+        inputs = cls(spark, folder, stored_grid=f"{folder}/daily_grid")
+        inputs.cities = spark.read.schema(schemas.CITIES).parquet(f"{folder}/cities")
+        inputs.weights = spark.read.schema(schemas.WEIGHTS).parquet(f"{folder}/weights")
+        inputs.monthly = spark.read.schema(schemas.COUNTRY_MONTHLY).parquet(f"{folder}/country_monthly")
+        return inputs
+
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoscope.operators import catalog, indicators, regions, series, spatial
+from thermoscope.functions import display
+from thermoscope.operators import catalog, indicators, nearest, regions, series, spatial
 from thermoscope.plans.inputs import Inputs
 from thermoscope.staging import stage
 
@@ -238,6 +239,34 @@ def city_briefing(spark: SparkSession, data_dir: str, threshold: float = 30.0) -
     return with_title(inp.for_cities(briefing_from(inp.set_daily, inp.set_annual, threshold)))
 
 
+def briefing_texts(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
+    """The briefing of every city as finished French text."""
+    return display.briefing_texts(city_briefing(spark, data_dir, threshold))
+
+
+# Cities compared with all others.
+
+def city_nearest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city with data and its nearest other one: the pairs that the two-city
+    page offers first."""
+    inp = Inputs.of(spark, data_dir)
+    return nearest.nearest_cities(stage(inp.resolved.join(inp.members, "label", "left_semi")))
+
+
+def climate_analogues(spark: SparkSession, data_dir: str, past=indicators.BASELINE, recent=(1995, 2025)) -> DataFrame:
+    """For every city, the city whose past climate is most like this one's today."""
+    inp = Inputs.of(spark, data_dir)
+    profiles = [stage(nearest.climate_profiles(series.monthly_climatology(inp.set_daily, period)))
+                for period in (past, recent)]
+    return inp.for_cities(nearest.climate_analogues(*profiles))
+
+
+def city_mask_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gazetteer row's listed region beside the one whose mask covers it."""
+    inp = Inputs.of(spark, data_dir)
+    return spatial.mask_region_of_cities(inp.cities, inp.weights)
+
+
 def yearly_table(inp: Inputs, region_annual: DataFrame, heat: float = 30.0,
                  frost: float = 0.0, baseline=indicators.BASELINE) -> DataFrame:
     """The local-climate yearly table from staged inputs: city series per

@@ -427,6 +427,37 @@ SELECT s.label, s.region, a.year, a.temp_c AS city_c, r.temp_c AS region_c
 FROM selection s JOIN city_annual a USING (label)
 LEFT JOIN region_annual r ON r.region IS NOT DISTINCT FROM s.region AND r.year = a.year"""
 
+CITY_NEAREST_PAIRS_SQL = _CITY + """,
+places AS (SELECT * FROM resolved WHERE label IN (SELECT label FROM cells)),
+pairs AS (
+  SELECT a.label AS label_a, b.label AS label_b,
+         round(2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))), 3) AS distance_km
+  FROM places a JOIN places b ON a.label <> b.label)
+SELECT label_a, label_b, distance_km FROM pairs
+QUALIFY row_number() OVER (PARTITION BY label_a ORDER BY distance_km, label_b) = 1"""
+
+CITY_MASK_REGIONS_SQL = _with(_CITIES, _WEIGHTS) + """,
+covering AS (
+  SELECT c.row_id, w.region FROM cities c JOIN weights w
+    ON w.weight > 0 AND w.lat BETWEEN c.lat - 0.25 AND c.lat + 0.25 AND w.lon BETWEEN c.lon - 0.25 AND c.lon + 0.25
+  QUALIFY row_number() OVER (PARTITION BY c.row_id ORDER BY
+    round(sqrt(pow(w.lat - c.lat, 2) + pow(w.lon - c.lon, 2)), 6), w.weight DESC, w.region) = 1)
+SELECT c.row_id, c.label, c.region AS listed_region, m.region AS mask_region,
+       coalesce(c.region = m.region, false) AS agrees
+FROM cities c LEFT JOIN covering m USING (row_id)"""
+
+CLIMATE_ANALOGUES_SQL = _CITY + """,
+months AS (
+  SELECT label, month(obs_date) AS month, avg(temp_c) FILTER (WHERE year(obs_date) BETWEEN 1950 AND 1980) AS past,
+         avg(temp_c) FILTER (WHERE year(obs_date) BETWEEN 1995 AND 2025) AS recent
+  FROM city_daily GROUP BY ALL),
+gaps AS (
+  SELECT r.label, p.label AS analogue, round(sqrt(avg(pow(r.recent - p.past, 2))), 4) AS gap_c
+  FROM months r JOIN months p USING (month) GROUP BY ALL HAVING count(r.recent - p.past) = 12)
+SELECT label, analogue, gap_c, max(CASE WHEN analogue = label THEN gap_c END) OVER (PARTITION BY label) AS own_gap_c
+FROM gaps QUALIFY row_number() OVER (PARTITION BY label ORDER BY gap_c, analogue) = 1"""
+
 # Countries (all countries, 1900-2018).
 
 _SELECTED = "(SELECT * FROM monthly WHERE year BETWEEN 1900 AND 2018)"
@@ -438,6 +469,16 @@ FILTER_COUNTRY_PERIOD_SQL = _COUNTRY + f"SELECT country, obs_date, year, temp_c
 COUNTRY_ANNUAL_SQL = _COUNTRY + """
 SELECT country, year, avg(temp_c) AS temp_c FROM monthly GROUP BY ALL"""
 
+WARMING_TRAJECTORIES_SQL = _with(_DAILY_GRID, _CITIES, _WEIGHTS, _CITY_DAILY, _CITY_ANNUAL, _REGION_ANNUAL,
+                                 _MONTHLY) + """,
+every_year AS (
+  SELECT 'city' AS level, label AS name, year, temp_c FROM city_annual
+  UNION ALL SELECT 'region', region, year, temp_c FROM region_annual
+  UNION ALL SELECT 'country', country, year, avg(temp_c) FROM monthly GROUP BY ALL)
+SELECT level, name, year, temp_c, temp_c - avg(CASE WHEN year BETWEEN 1950 AND 1980 THEN temp_c END)
+                                             OVER (PARTITION BY level, name) AS anomaly_c
+FROM every_year"""
+
 COUNTRY_COMPARISON_SQL = _COUNTRY + f"""
 SELECT country, year, avg(temp_c) AS temp_c FROM {_SELECTED} GROUP BY ALL"""
 

@@ -18,9 +18,10 @@ BAD_DATE = "unparseable_date"
 
 
 def read_country_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The three used columns, by name. ``fmt='csv'`` reads a headed CSV."""
+    """The three used columns, by name. ``fmt='csv'`` reads a CSV with a header, in
+    which quoted values may hold commas, line breaks and (doubled) quotes."""
     if fmt == "csv":
-        raw = spark.read.option("header", True).csv(path)
+        raw = spark.read.csv(path, header=True, multiLine=True, escape='"')
     else:
         raw = spark.read.parquet(path)
     return raw.select(
