@@ -6,6 +6,8 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from thermoscope.operators import compare, countries, indicators, series, spatial
 from thermoscope.operators.fanout import expand_to_members
 from thermoscope.sources.cities import city_ingest
@@ -236,3 +238,11 @@ def test_unit_probe_skips_a_first_day_whose_winners_are_missing(spark):
     got = sorted((r.obs_date, r.temp_c) for r in grid_ingest(readings(spark, rows)).collect())
     assert got[0] == (D(2000, 1, 1), None)
     assert got[1][1] == pytest.approx(float(np.float32(281.0) - np.float32(273.15)))
+
+
+def test_a_box_across_two_bands_of_latitude_is_one_mean(spark):
+    edge = spatial.BAND_DEGREES * 9
+    daily = spark.createDataFrame([(dt.date(2000, 1, 1), edge + d, 1.0, t) for d, t in ((-0.1, 3.0), (0.0, 6.0), (0.1, 12.0))],
+                                  "obs_date date, lat double, lon double, temp_c double")
+    cells = daily.select(F.lit("A").alias("label"), "lat", "lon")
+    assert [r.temp_c for r in spatial.city_daily(cells, daily).collect()] == [7.0]

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from thermoscope.operators.fanout import expand_to_members
 
 DEFAULT_HALF_WIDTHS = (0.25, 0.8)
+# Latitudes that are reduced together; a few times wider than a city's box.
+BAND_DEGREES = 5.0
 
 
 def grid_box(daily: DataFrame, lat: float, lon: float, half_width: float = 0.25) -> DataFrame:
@@ -146,9 +148,9 @@ def set_daily(set_cells: DataFrame, daily: DataFrame) -> DataFrame:
     of its row, and a set reads one partial per row instead of one value per
     cell. Sums and counts are exact; the mean is their quotient.
 
-    Hash-partitioning the grid by date first makes both levels local: the
-    small segment maps join in place and every group is complete within its
-    task, so only the compact grid is shuffled, never join output.
+    The grid is partitioned by date and band of latitudes, so that a date's
+    cells spread over tasks however many there are. Level 1 is complete within a
+    task; level 2 shuffles one partial sum per set, date and band.
     """
     rows = (set_cells.groupBy("_rep", "lat")
             .agg(F.sort_array(F.collect_list("lon")).alias("_lons")))
@@ -157,9 +159,9 @@ def set_daily(set_cells: DataFrame, daily: DataFrame) -> DataFrame:
                     Window.partitionBy("lat").orderBy("_lons"))))
     segment_cells = segments.select("lat", "_seg", F.explode("_lons").alias("lon"))
     set_rows = rows.join(segments, ["lat", "_lons"]).select("_rep", "lat", "_seg")
-    partial = (daily.repartition("obs_date")
-               .join(segment_cells, ["lat", "lon"])
-               .groupBy("obs_date", "lat", "_seg")
+    banded = daily.withColumn("_band", F.floor(F.col("lat") / BAND_DEGREES)).repartition("obs_date", "_band")
+    partial = (banded.join(segment_cells, ["lat", "lon"])
+               .groupBy("obs_date", "_band", "lat", "_seg")
                .agg(F.sum("temp_c").alias("_s"), F.count("temp_c").alias("_n")))
     return (partial.join(set_rows, ["lat", "_seg"])
             .groupBy("_rep", "obs_date")
@@ -208,13 +210,12 @@ def region_daily(daily: DataFrame, weights: DataFrame, renormalize: bool = False
     Masks are dense and mostly zero, so the work is split: only cells with a
     non-zero weight join the grid for the weighted sums, while the dates a
     region covers come from cell classes (cells covered by the same set of
-    masks), each grid row joining exactly one class. The grid is partitioned
-    by date once, so both joins and all reductions run in place.
+    masks), each grid row joining exactly one class. Both are reduced where the
+    grid lies, so only partial results by region and date are shuffled.
     """
     contributing = weights.where(F.col("weight").isNotNull() & (F.col("weight") != 0))
-    grid = daily.repartition("obs_date")
     both = F.col("temp_c").isNotNull()
-    sums = (grid.join(contributing, ["lat", "lon"])
+    sums = (daily.join(contributing, ["lat", "lon"])
             .groupBy("region", "obs_date")
             .agg(F.sum(F.when(both, F.col("temp_c") * F.col("weight"))).alias("_num"),
                  F.sum(F.when(both, F.col("weight"))).alias("_used")))
@@ -227,7 +228,7 @@ def region_daily(daily: DataFrame, weights: DataFrame, renormalize: bool = False
                        F.col("_first.lon").alias("_clon")))
     cell_class = cell_regions.join(classes, "_regions").select("lat", "lon", "_clat", "_clon")
     class_regions = classes.select("_clat", "_clon", F.explode("_regions").alias("region"))
-    covered = (grid.join(cell_class, ["lat", "lon"])
+    covered = (daily.join(cell_class, ["lat", "lon"])
                .select("_clat", "_clon", "obs_date").distinct()
                .join(class_regions, ["_clat", "_clon"])
                .select("region", "obs_date").distinct())
