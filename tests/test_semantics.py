@@ -5,7 +5,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-
 from pyspark.sql import functions as F
 
 from thermoscope.operators import compare, countries, indicators, series, spatial
