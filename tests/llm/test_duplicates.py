@@ -104,3 +104,27 @@ def test_long_passages_go_however_few_lines_they_have(spark):
     texts = [f"a\n{passage}\nb", f"c\n{passage}", f"d\n{pair}\ne", f"{pair}\nf", short, f"{short}\ng", passage]
     rows = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
     assert [rows[i] for i in range(7)] == [texts[0], "c", texts[2], "f", texts[4], texts[5], ""]
+
+
+def test_long_passages_go_from_inside_lines(spark):
+    passage = [f"w{i}" for i in range(50)]
+    broken = " ".join(passage[:20]) + "\n\n" + " ".join(passage[20:])
+    texts = [f"a b {' '.join(passage)} c", f"d  e {' '.join(passage)} f  g\nh", f"i {broken} j", f"k {' '.join(passage[1:])} l"]
+    rows = {r.doc_id: r for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [rows[i].text for i in range(4)] == [texts[0], "d  e f  g\nh", "i\nj", texts[3]]
+    assert [rows[i].removed_lines for i in range(4)] == [0, 0, 1, 0]
+
+
+def test_removed_words_match_brute_force(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice("ab") for _ in range(rng.randrange(60))) for _ in range(60)]
+    seen, expected = set(), []
+    for words in map(str.split, texts):
+        gone = set()
+        for i in range(len(words) - 11):
+            window = tuple(words[i:i + 12])
+            gone |= set(range(i, i + 12)) if window in seen else set()
+            seen.add(window)
+        expected.append(" ".join(w for i, w in enumerate(words) if i not in gone))
+    rows = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts), least_words=12).collect()}
+    assert [rows[i] for i in range(60)] == expected and expected != texts

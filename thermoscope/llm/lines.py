@@ -1,117 +1,191 @@
-"""Removing runs of lines that already stood elsewhere in the corpus.
-
-Every line is hashed. Short groups of consecutive lines are hashed in turn, and of
-each window of groups the smallest hash is selected as a fingerprint (winnowing), so
-two documents that share a run of lines select the same fingerprints in it. A
-fingerprint's first place in the corpus is compared with each later one, and the match is
-extended in both directions.
+"""Removing passages that already stood elsewhere in the corpus.
+
+A passage counts if it has a number of words, wherever it begins and ends in its
+lines, or a number of whole lines. Every such stretch of a text is a window. Of the short
+groups of words in a window the one with the smallest hash is selected (winnowing), so
+equal windows select equal groups, and only windows whose group was selected more than
+once can be repeated. These are compared as a whole: each but the first of its kind in the
+corpus is removed.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator
+from itertools import chain
+
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.llm.tables import read_table
 from thermoscope.staging import stage
 
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_GROUP = 10  # words
+_LINES = 1 << 30  # Places from here on count lines, those below count words.
+_AT_ONCE = 200  # texts
 _RUNS = "array<struct<start:int,end:int>>"
 
 
-def _run_ends(words: np.ndarray, lines: int, least_words: int) -> np.ndarray:
-    """For each line, the end of the shortest run from it that has ``lines`` lines or
-    ``least_words`` words. Runs that the text is too short for are left out; those
-    are the last ones."""
-    total = np.concatenate([[0], np.cumsum(words)])
-    ends = np.minimum(np.arange(len(words)) + lines, np.searchsorted(total, total[:-1] + least_words))
-    return ends[ends <= len(words)]
+def _over(values: np.ndarray, length: int, combine: Callable) -> np.ndarray:
+    """``combine`` over each ``length`` values in a row, by doubling; parts may overlap."""
+    done = 1
+    while done < length:
+        step = min(done, length - done)
+        values = combine(values[:-step], values[step:])
+        done += step
+    return values
 
 
-def fingerprints(hashes: np.ndarray, words: np.ndarray, group: int, window: int,
-                 least_words: int) -> list[tuple[int, int]]:
-    """``(hash, place)`` of the smallest group hash in each window; of equal ones, the
-    last. A group has ``group`` lines and a window ``group + window - 1``, but either
-    ends sooner once it has ``least_words`` words: one long line is a window."""
-    data = np.ascontiguousarray(hashes, dtype="<i8").tobytes()
-    ends = _run_ends(words, group, least_words)
-    groups = [xxhash.xxh3_64_intdigest(data[8 * start:8 * end]) for start, end in enumerate(ends.tolist())]
-    last = np.searchsorted(ends, _run_ends(words, group + window - 1, least_words), side="right")
-    places = {min(range(start, stop), key=lambda place: (groups[place], -place))
-              for start, stop in enumerate(last.tolist())}
-    return [(groups[place] - (groups[place] >> 63 << 64), place) for place in sorted(places)]
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    mixed = (a ^ (a >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + b
+    return mixed ^ (mixed >> np.uint64(32))
 
 
-def matching_run(first: np.ndarray, later: np.ndarray, place: int, other: int) -> tuple[int, int]:
-    """The run of ``later`` around ``other`` that equals ``first`` around ``place``."""
-    def same(a: np.ndarray, b: np.ndarray) -> int:
-        n = min(len(a), len(b))
-        different = np.flatnonzero(a[:n] != b[:n])
-        return int(different[0]) if len(different) else n
+class _Windows:
+    """The windows of ``length`` parts (words or lines) in some texts."""
 
-    return (other - same(first[:place][::-1], later[:other][::-1]), other + same(first[place:], later[other:]))
+    def __init__(self, parts: list[list[bytes]], length: int, first_place: int):
+        sizes = np.array([len(p) for p in parts], dtype=np.int64)
+        flat = np.fromiter(chain.from_iterable(parts), dtype=object, count=sizes.sum())
+        owner = np.repeat(np.arange(len(parts)), sizes)
+        self.hashes, self.length = pd.util.hash_array(flat, categorize=False), length
+        self.at = np.flatnonzero(owner[:max(len(flat) - length + 1, 0)] == owner[length - 1:])
+        self.owner = owner[self.at]
+        self.place = self.at - (np.cumsum(sizes) - sizes)[self.owner] + first_place
 
+    def selected(self, group: int) -> tuple[np.ndarray, ...]:
+        """Owner, hash, first and last window of each selected group."""
+        if not len(self.at):
+            return (self.at,) * 4
+        groups = _over(self.hashes, group, _joined)
+        least = _over(np.arange(len(groups)), self.length - group + 1,
+                      lambda a, b: np.where(groups[b] <= groups[a], b, a))[self.at]
+        new = np.flatnonzero((np.diff(least) != 0) | (np.diff(self.owner) != 0)) + 1
+        first, last = np.append(0, new), np.append(new, len(least)) - 1
+        return self.owner[first], groups[least[first]].view("i8"), self.place[first], self.place[last]
 
-def repeated_runs(documents: DataFrame, group: int = 2, window: int = 2, least_words: int = 50) -> DataFrame:
-    """``doc_id, runs``: the runs of lines (numbered from 0, ``end`` exclusive) that stood earlier.
+    def among(self, runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+        """Owner, hash and place of the windows that begin in their text's runs."""
+        if not len(self.at):
+            return (self.at,) * 3
+        wanted = np.concatenate([_within(self.place[a:b], *run) for run, a, b in zip(
+            runs, np.searchsorted(self.owner, np.arange(len(runs))),
+            np.searchsorted(self.owner, np.arange(len(runs)), side="right"))])
+        return self.owner[wanted], _over(self.hashes, self.length, _joined)[self.at[wanted]].view("i8"), self.place[wanted]
 
-    Documents are ordered by ``doc_id``, lines by their place. A run counts if it has
-    ``group + window - 1`` lines, or ``least_words`` words in however few lines. It is
-    compared with the first place of its fingerprint; shorter matches are left
-    alone. The first occurrence of a line is never part of a run.
-    """
-    least = group + window - 1
-    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    hashed = stage(documents.where("doc_id is not null").select(
-        "doc_id", F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
-        F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))).alias("words")))
-
-    @F.pandas_udf("array<struct<hash:long,place:int>>")
-    def select(hashes: pd.Series, words: pd.Series) -> pd.Series:
-        return pd.Series([[{"hash": h, "place": p} for h, p in fingerprints(*row, group, window, least_words)]
-                          for row in zip(hashes, words)])
-
-    marks = stage(hashed.select("doc_id", F.explode(select("hashes", "words")).alias("mark"))
-                  .select("doc_id", "mark.hash", "mark.place"))
-    firsts = stage(marks.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-                   .where("n > 1").select("hash", F.col("first.doc_id").alias("first_id"),
-                                          F.col("first.place").alias("first_place")))
-    again = (marks.join(firsts, "hash").where("doc_id <> first_id or place <> first_place")
-             .groupBy("doc_id", "first_id").agg(F.collect_set(F.struct("first_place", "place")).alias("places")))
-    first_hashes = hashed.select(F.col("doc_id").alias("first_id"), F.col("hashes").alias("first_hashes"))
-    compared = stage(again).join(first_hashes, "first_id").join(hashed, "doc_id")
 
-    @F.pandas_udf(_RUNS)
-    def extend(first: pd.Series, later: pd.Series, words: pd.Series, places: pd.Series) -> pd.Series:
-        def runs(first: np.ndarray, later: np.ndarray, words: np.ndarray, places: np.ndarray) -> list[dict[str, int]]:
-            found = {matching_run(first, later, p["first_place"], p["place"]) for p in places}
-            return [{"start": a, "end": b} for a, b in sorted(found)
-                    if b - a >= least or words[a:b].sum() >= least_words]
+def _within(places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each place is in one of the runs."""
+    return np.searchsorted(np.sort(starts), places, side="right") > np.searchsorted(np.sort(ends), places, side="right")
 
-        return pd.Series([runs(*row) for row in zip(first, later, words, places)])
 
-    runs = compared.select("doc_id", F.explode(extend("first_hashes", "hashes", "words", "places")).alias("run"))
-    return runs.groupBy("doc_id").agg(F.array_sort(F.collect_set("run")).alias("runs"))
+def _windows(texts: pd.Series, least_lines: int, least_words: int) -> tuple[_Windows, _Windows]:
+    data = [text.encode() for text in texts]
+    return (_Windows([d.split() for d in data], least_words, 0),
+            _Windows([d.split(b"\n") for d in data], least_lines, _LINES))
 
 
-def remove_repeated_lines(documents: DataFrame, group: int = 2, window: int = 2, least_words: int = 50) -> DataFrame:
-    """The documents without lines that ``repeated_runs`` finds, with their own
-    columns and ``removed_lines`` (in place of a column of that name). A document may
-    end up empty. Null texts stay null. Rows that repeat a ``doc_id`` count as one
-    document; a row without ``doc_id`` is left as it is."""
-    runs = stage(repeated_runs(documents, group, window, least_words)).select(F.struct("doc_id").alias("_key"), "runs")
+def repeated_windows(documents: DataFrame, least_lines: int = 3, least_words: int = 50) -> DataFrame:
+    """``doc_id, runs``: where the windows begin that stood earlier in the corpus.
+
+    Documents are ordered by ``doc_id``, windows by their place. Runs are of places
+    (``end`` exclusive): the numbers of words from 0, or those of lines from ``_LINES``.
+    """
+    texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
+    key = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}"
+
+    def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), _AT_ONCE):
+                some = batch.iloc[at:at + _AT_ONCE]
+                words, lines = _windows(some["text"], least_lines, least_words)
+                for found in (words.selected(min(_GROUP, least_words)), lines.selected(least_lines)):
+                    owner, hashes, first, last = found
+                    yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy()[owner], "hash": hashes,
+                                        "start": first, "end": last + 1})
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), _AT_ONCE):
+                some = batch.iloc[at:at + _AT_ONCE]
+                runs = list(zip(some["starts"], some["ends"]))
+                for windows in _windows(some["text"], least_lines, least_words):
+                    owner, hashes, place = windows.among(runs)
+                    yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy()[owner], "hash": hashes, "place": place})
+
+    @F.pandas_udf(_RUNS)
+    def without_firsts(starts: pd.Series, ends: pd.Series, firsts: pd.Series) -> pd.Series:
+        def runs(starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray | None) -> list[dict[str, int]]:
+            places = np.unique(np.concatenate([np.arange(a, b) for a, b in zip(starts, ends)]))
+            places = places if firsts is None else np.setdiff1d(places, firsts)
+            return [{"start": int(run[0]), "end": int(run[-1]) + 1}
+                    for run in np.split(places, np.flatnonzero(np.diff(places) != 1) + 1) if len(run)]
+
+        return pd.Series([runs(*row) for row in zip(starts, ends, firsts)])
+
+    # Joins are merged at any size: both sides grow with the corpus.
+    marks = stage(texts.mapInPandas(select, f"{key}, hash long, start int, end int"))
+    again = marks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    possible = stage(marks.join(again.hint("merge"), "hash").groupBy("doc_id")
+                     .agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+                     .select("doc_id", F.col("runs.start").alias("starts"), F.col("runs.end").alias("ends")))
+    firsts = (texts.join(possible.hint("merge"), "doc_id").mapInPandas(compare, f"{key}, hash long, place int")
+              .groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+              .groupBy("first.doc_id").agg(F.collect_list("first.place").alias("firsts")))
+    return (possible.join(firsts.hint("merge"), "doc_id", "left")
+            .select("doc_id", without_firsts("starts", "ends", "firsts").alias("runs")).where(F.size("runs") > 0))
+
+
+def cut(text: str, runs: list[tuple[int, int]], least_lines: int, least_words: int) -> tuple[str, int]:
+    """The text without the windows that begin in ``runs``, and the number of lines that
+    went as a whole. What is left of a line stays on it."""
+    lines = text.split("\n")
+    words = [[m.span() for m in _WORD.finditer(line)] for line in lines]
+    gone_lines, gone = np.zeros(len(lines), dtype=bool), np.zeros(sum(map(len, words)) + 1, dtype=bool)
+    for start, end in runs:
+        if start >= _LINES:
+            gone_lines[start - _LINES:end - _LINES + least_lines - 1] = True
+        else:
+            gone[start:min(end + least_words - 1, len(gone) - 1)] = True
+    kept, at = [], 0
+    for line, spans, whole in zip(lines, words, gone_lines):
+        out = gone[at:at + len(spans)]
+        inside = out.all() if spans else at > 0 and gone[at - 1] and gone[at]
+        at += len(spans)
+        if whole or inside:
+            continue
+        if out.any():
+            stays = np.flatnonzero(~out)
+            pieces = np.split(stays, np.flatnonzero(np.diff(stays) != 1) + 1)
+            line = " ".join(line[spans[p[0]][0] if p[0] else 0:spans[p[-1]][1] if p[-1] < len(spans) - 1 else None]
+                            for p in pieces)
+        kept.append(line)
+    return "\n".join(kept), len(lines) - len(kept)
+
+
+def remove_repeated_lines(documents: DataFrame, least_lines: int = 3, least_words: int = 50) -> DataFrame:
+    """The documents without passages of ``least_words`` words or ``least_lines`` whole lines
+    that stood earlier, with their own columns and ``removed_lines``, the number of
+    lines that went as a whole (in place of a column of that name). The first occurrence of
+    a passage stays. A document may end up empty. Null texts stay null. Rows that repeat a
+    ``doc_id`` count as one document; a row without ``doc_id`` is left as it is."""
+    @F.pandas_udf("text string, removed int")
+    def shorten(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if t is None or a is None else cut(t, list(zip(a, b)), least_lines, least_words)
+                             for t, a, b in zip(text, starts, ends)], columns=["text", "removed"])
+
+    runs = stage(repeated_windows(documents, least_lines, least_words)).select(F.struct("doc_id").alias("_key"), "runs")
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"))
     # Merged at any size: both sides grow with the corpus.
     both = rows.join(runs.hint("merge"), F.col("_row.doc_id") == F.col("_key.doc_id"), "left")
-    lines = F.split("_row.text", "\n", -1)
-    kept = F.filter(lines, lambda line, i: ~F.exists("runs", lambda run: (run["start"] <= i) & (i < run["end"])))
     changed = F.col("runs").isNotNull() & F.col("_row.text").isNotNull()
-    text = F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("_row.text"))
-    removed = F.when(changed, F.size(lines) - F.size(kept)).otherwise(0)
+    both = both.withColumn("_cut", shorten(F.when(changed, F.col("_row.text")), "runs.start", "runs.end"))
+    text = F.when(changed, F.col("_cut.text")).otherwise(F.col("_row.text"))
     return both.select(*[text.alias(c) if c == "text" else F.col(f"_row.`{c}`")
-                         for c in documents.columns if c != "removed_lines"], removed.alias("removed_lines"))
+                         for c in documents.columns if c != "removed_lines"], F.col("_cut.removed").alias("removed_lines"))
 
 
 def clean_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
