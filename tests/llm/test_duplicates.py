@@ -128,3 +128,10 @@ def test_removed_words_match_brute_force(spark):
         expected.append(" ".join(w for i, w in enumerate(words) if i not in gone))
     rows = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts), least_words=12).collect()}
     assert [rows[i] for i in range(60)] == expected and expected != texts
+
+
+def test_runs_go_though_their_parts_stood_earlier_elsewhere(spark):
+    texts = [f"{i}\none\ntwo\n{i}" for i in range(5)] + [f"{i}\ntwo\nthree\n{i}" for i in range(5, 10)]
+    texts += ["x\none\ntwo\nthree\ny", "z\none\ntwo\nthree\nw"]
+    rows = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(12)] == [*texts[:11], "z\nw"]
