@@ -78,6 +78,23 @@ def test_words_that_reveal_a_value_are_masked(spark):
     assert {s.value for r in rows for s in r.spans} == {"Zoltan", "zoltan@mail.test"}
 
 
+def test_names_seen_with_a_value_once_or_twice_are_masked(spark):
+    others = [" ".join(f"{a}{b}{c}" for c in "uvwxyz") for a in ("ka", "lo", "mi") for b in "bcdfghjklmnp"]
+    texts = [f"{others[0]} Zoltan {others[1]} +1 (555) 010-9999 {others[2]}",
+             f"{others[3]} Zoltan {others[4]} +1 (555) 010-9999 {others[5]}",
+             f"{others[6]} Ottilie {others[7]} ottilie.b@mail.test {others[8]}", *others]
+    rows = privacy.find_personal_data(documents(spark, texts)).collect()
+    assert {(r.doc_id, s.value) for r in rows for s in r.spans if s.kind == "word"} == {
+        (0, "Zoltan"), (1, "Zoltan"), (2, "Ottilie")}
+
+
+def test_names_far_from_a_value_are_masked(spark):
+    fillers = [" ".join(f"{a}{b}{c}" for b in "bcdfg" for c in "uvwxyz") for a in ("ka", "lo", "mi", "nu")]
+    texts = [f"Zoltan\n{f}\nzoe@mail.test" for f in fillers] + fillers * 5
+    rows = privacy.find_personal_data(documents(spark, texts)).collect()
+    assert {(r.doc_id, s.value) for r in rows for s in r.spans if s.kind == "word"} == {(i, "Zoltan") for i in range(4)}
+
+
 def test_long_runs_take_no_longer_than_their_length(spark):
     texts = ["a" * 300_000, "1" * 300_000, "1." * 100_000, "a." * 100_000 + "@"]
     assert privacy.find_personal_data(documents(spark, texts)).where("size(spans) > 0").count() <= 1

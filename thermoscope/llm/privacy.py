@@ -1,11 +1,12 @@
 """Removing personal data and the words that give it away.
 
 Emails, IP addresses, card numbers and phone numbers are found by pattern. Then the
-corpus tells which words reveal them: a word that is found near one such value
-far more often than elsewhere carries information about it. How much is measured as
+corpus tells which words reveal them: a word that is found in the documents of one such
+value far more often than elsewhere carries information about it. How much is measured as
 pointwise mutual information, in proportion to the information of the value
-itself (1: the word never occurs without the value). Words above a threshold are
-masked in the documents that hold the value.
+itself (1: the word never occurs without the value), and trusted the more the more
+different texts show it. Words above a threshold are masked in the documents that hold
+the value.
 """
 
 from __future__ import annotations
@@ -79,54 +80,73 @@ def personal_spans(text: Column) -> Column:
                     of(text.rlike("[0-9]"), card), of(F.contains(text, F.lit("+")), phone))
 
 
-def _words_near(text: Column, span: Column, reach: int) -> Column:
-    before = F.greatest(span["start"] - reach, F.lit(0))
-    near = F.concat(F.substring(text, before + 1, span["start"] - before), F.lit(" "),
-                    F.substring(text, span["end"] + 1, F.lit(reach)))
-    return F.array_distinct(F.regexp_extract_all(F.lower(near), F.lit(_WORD), F.lit(0)))
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
 
 
-def revealing_words(documents: DataFrame, found: DataFrame, threshold: float, support: int) -> DataFrame:
-    """``entity, word, disclosure`` for the words that reveal a value.
+def _entities(span: Column) -> Column:
+    """The value and, of an email, what it shares with others: the name part and the domain."""
+    value = F.lower(span["value"])
+    return F.when(span["kind"] == "email", F.array(
+        value, F.concat(F.substring_index(value, "@", 1), F.lit("@")),
+        F.concat(F.lit("@"), F.substring_index(value, "@", -1)))).otherwise(F.array(value))
 
-    ``found`` has a row per document, value and its surroundings: ``doc_id, entity,
-    words``. With document counts n and N documents, disclosure is
-    log(n(value, word) N / (n(value) n(word))) / log(N / n(value)). Counts cover
-    all documents. A word counts only if it was seen near the value in ``support``
-    different surroundings, so that copies of one text prove nothing.
+
+def _setting(words: Column) -> Column:
+    """A number that copies of a text share even if some words were changed: the words
+    that come first in three different orders."""
+    return F.xxhash64(*[F.array_min(F.transform(words, lambda word: F.xxhash64(word, F.lit(order))))
+                        for order in range(3)])
+
+
+def revealing_words(documents: DataFrame, found: DataFrame, threshold: float, doubt: float) -> DataFrame:
+    """``entity, word, disclosure`` for the words that reveal a value or a part that values share.
+
+    ``found`` has a row per document that holds values: ``doc_id, entities, words, setting``.
+    With document counts n and N documents, a word's information about an entity is
+    log(n(entity, word) N / (n(entity) n(word))) / log(N / n(entity)). Disclosure is
+    this times s / (s + ``doubt``) for s different settings, so that copies of one text
+    prove little. A word that is part of the entity has one setting more.
     """
     total = documents.count()
-    near = found.select("doc_id", "entity", F.xxhash64("words").alias("setting"), F.explode("words").alias("word"))
-    pairs = stage(near.groupBy("entity", "word", "setting").agg(F.count_distinct("doc_id").alias("n"))
-                  .groupBy("entity", "word").agg(F.sum("n").alias("both"), F.count("*").alias("settings"))
-                  .where(F.col("settings") >= support))
-    spread = stage(documents.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word")).groupBy("word")
-        .agg(F.count("*").alias("with_word")).where(F.col("with_word") >= support))
-    values = found.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_value"))
+    pairs = (found.select("setting", "words", F.explode("entities").alias("entity"))
+             .select("setting", "entity", F.explode("words").alias("word"))
+             .groupBy("entity", "word", "setting").agg(F.count("*").alias("n"))
+             .groupBy("entity", "word").agg(F.sum("n").alias("both"), F.count("*").alias("settings")))
+    settings = F.col("settings") + F.contains("entity", "word").cast("int")
+    # The pairs left out here could not reach the threshold with any word count.
+    pairs = stage(pairs.withColumn("trust", settings / (settings + doubt)).where(F.col("trust") >= threshold))
+    spread = stage(documents.select(F.explode(_words(F.col("text"))).alias("word"))
+                   .groupBy("word").agg(F.count("*").alias("with_word")))
+    values = found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("with_value"))
     information = F.log(F.lit(float(total)) / F.col("with_value"))
     shared = F.log(F.col("both") * F.lit(float(total)) / (F.col("with_value") * F.col("with_word")))
-    return (pairs.join(spread, "word").join(values, "entity").where(F.col("with_value") < total)
-            .select("entity", "word", F.least(shared / information, F.lit(1.0)).alias("disclosure"))
+    return (pairs.join(spread.hint("merge"), "word").join(values, "entity").where(F.col("with_value") < total)
+            .select("entity", "word", (F.least(shared / information, F.lit(1.0)) * F.col("trust")).alias("disclosure"))
             .where(F.col("disclosure") >= threshold))
 
 
-def find_personal_data(documents: DataFrame, threshold: float = 0.8, support: int = 3, reach: int = 60) -> DataFrame:
+def find_personal_data(documents: DataFrame, threshold: float = 0.8, doubt: float = 0.4) -> DataFrame:
     """``doc_id, text, spans`` for every row of ``documents``: the original text
     (null: empty) and the spans to mask in it.
 
     Spans have a ``kind`` (``email``, ``ip``, ``card``, ``phone``, then ``word`` for
     revealing words), a ``start``, an exclusive ``end`` in code points, and their
-    ``value``. A word is looked for near a value within ``reach`` characters, and masked
-    everywhere in a document that holds the value, unless a value covers it.
-    Rows that repeat a ``doc_id`` get the words of all of them.
+    ``value``. All words of a document that holds a value are looked at, wherever they
+    stand. A revealing word is masked everywhere in such a document, unless a value
+    covers it. Rows that repeat a ``doc_id`` get the words of all of them.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     spans = texts.withColumn("spans", personal_spans(F.col("text"))).where(F.size("spans") > 0)
-    found = stage(spans.select("doc_id", "text", F.explode("spans").alias("span")).select(
-        "doc_id", F.lower("span.value").alias("entity"), _words_near(F.col("text"), F.col("span"), reach).alias("words")))
-    revealing = stage(revealing_words(texts, found, threshold, support))
-    masked = stage(found.select("doc_id", "entity").join(revealing, "entity")
+    # Of the values, only emails hold words.
+    outside = F.regexp_replace("text", F.lit(_EMAIL), F.lit(" "))
+    found = stage(spans.select("doc_id", F.array_distinct(F.flatten(F.transform("spans", _entities))).alias("entities"),
+                               _words(outside).alias("words"))
+                  .withColumn("setting", _setting(F.col("words"))))
+    revealing = stage(revealing_words(texts, found, threshold, doubt))
+    masked = stage(found.select("doc_id", "words", F.explode("entities").alias("entity"))
+                   .select("doc_id", "entity", F.explode("words").alias("word"))
+                   .join(revealing.hint("merge"), ["entity", "word"])
                    .groupBy("doc_id").agg(F.array_sort(F.collect_set("word")).alias("masked")))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("masked", "|"), F.lit(r")(?!\p{L})"))
     both = texts.join(masked, "doc_id", "left").withColumn("spans", personal_spans(F.col("text")))
