@@ -3,6 +3,9 @@
 import random
 import re
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from thermoscope.llm.license_rules import STEMS, license_rules
 from thermoscope.llm.licenses import PHRASES, find_licenses, scan_licenses
 
@@ -54,9 +57,9 @@ def test_matches_within_others_are_hidden(spark):
     assert found == [(1, 11, 22, "mit"), (1, 27, 38, "gpl-3"), (2, 1, 8, "gpl"), (2, 9, 16, "gpl")]
 
 
-def test_rules_can_match_only_where_they_are_tried():
-    rules = license_rules()
-    assert 200 < len(rules) == len({rule.number for rule in rules})
-    for rule in rules:  # a rule's own letters hold its keyword, or begin with it, and a stem
-        letters = re.sub(r"\(\?<= \)|\(\?= \)", "", rule.pattern)
-        assert rule.keyword in letters and any(stem.strip() in letters for stem in STEMS), rule
+@settings(max_examples=2000, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.data(), st.sampled_from(license_rules()))
+def test_rules_can_match_only_where_they_are_tried(data, rule):
+    bare = rule.pattern.removeprefix("(?<= )").removesuffix("(?= )")
+    match = data.draw(st.from_regex(bare, fullmatch=True))
+    assert rule.keyword in match.split(" ") and any(stem in f" {match}" for stem in STEMS)

@@ -11,20 +11,23 @@ LICENSES = r"""
 mit | mit | MIT(?: x11| expat)?
 mit-0 | mit | MIT (?:0|no attribution)
 x11 | x11 | X11
-isc | isc | ISC|internet systems consortium
+isc | isc | ISC
+isc | consortium | INTERNET systems consortium
 apache-1 | apache | APACHE(?: software)?(?: license)?(?: version)? 1(?: [01])?
-apache-2 | apache | APACHE(?: software)?(?: license)?(?: version| v)? ?(?:v?2)(?: 0)?
+apache-2 | apache | APACHE(?: software)?(?: license)?(?: version| v)? v?2(?: 0)?
+apache-2 | apache2 | APACHE2
 apache | apache | APACHE(?: software(?: foundation)?)?
-bsd-0 | bsd | (?:0|zero) clause bsd|0bsd|bsd zero clause
+bsd-0 | bsd | (?:0|zero) clause bsd|bsd (?:0|zero) clause
+bsd-0 | 0bsd | 0bsd
 bsd-1 | bsd | bsd 1 clause|(?:1|one) clause bsd
 bsd-2 | bsd | bsd 2 clause|(?:2|two) clause bsd|simplified bsd
 bsd-2 | freebsd | FREEBSD
 bsd-3 | bsd | bsd 3 clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd
 bsd-4 | bsd | bsd 4 clause|(?:4|four) clause bsd|original bsd
 bsd | bsd | BSD(?: style)?
-gpl-1 | general | gnu general public license(?: version| v)? ?v?1(?: 0)?
-gpl-2 | general | (?:gnu )?general public license(?: version| v)? ?v?2(?: 0)?
-gpl-3 | general | (?:gnu )?general public license(?: version| v)? ?v?3(?: 0)?
+gpl-1 | general | gnu general public license(?: version| v)? v?1(?: 0)?
+gpl-2 | general | (?:gnu )?general public license(?: version| v)? v?2(?: 0)?
+gpl-3 | general | (?:gnu )?general public license(?: version| v)? v?3(?: 0)?
 gpl | general | gnu general public license
 gpl-1 | gpl | (?:gnu )?gpl 1(?: 0)?(?: only| or later)?
 gpl-2 | gpl | (?:gnu )?gpl(?: version| v)? 2(?: 0)?(?: only| or later)?
@@ -32,15 +35,15 @@ gpl-2 | gplv2 | (?:gnu )?gplv2
 gpl-3 | gpl | (?:gnu )?gpl(?: version| v)? 3(?: 0)?(?: only| or later)?
 gpl-3 | gplv3 | (?:gnu )?gplv3
 gpl | gpl | gnu gpl
-lgpl-2 | lesser | (?:gnu )?lesser general public license(?: version| v)? ?v?2(?: [01])?
-lgpl-2 | library | gnu library general public license(?: version| v)? ?v?2(?: 0)?
-lgpl-3 | lesser | (?:gnu )?lesser general public license(?: version| v)? ?v?3(?: 0)?
+lgpl-2 | lesser | (?:gnu )?lesser general public license(?: version| v)? v?2(?: [01])?
+lgpl-2 | library | gnu library general public license(?: version| v)? v?2(?: 0)?
+lgpl-3 | lesser | (?:gnu )?lesser general public license(?: version| v)? v?3(?: 0)?
 lgpl | lesser | (?:gnu )?lesser general public license
 lgpl-2 | lgpl | (?:gnu )?lgpl(?: version| v)? 2(?: [01])?(?: only| or later)?
 lgpl-3 | lgpl | (?:gnu )?lgpl(?: version| v)? 3(?: 0)?(?: only| or later)?
 lgpl-3 | lgplv3 | (?:gnu )?lgplv3
 lgpl | lgpl | (?:gnu )?lgpl
-agpl-3 | affero | (?:gnu )?affero general public license(?: version| v)? ?v?3(?: 0)?
+agpl-3 | affero | (?:gnu )?affero general public license(?: version| v)? v?3(?: 0)?
 agpl | affero | (?:gnu )?affero general public license
 agpl-3 | agpl | (?:gnu )?agpl(?: version| v)? 3(?: 0)?(?: only| or later)?
 agpl-3 | agplv3 | (?:gnu )?agplv3
@@ -62,12 +65,12 @@ cc-by-nc | commons | creative commons attribution non ?commercial(?: [1-4] [05])
 cc-by-nc-sa | commons | creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?
 cc-by-nc-nd | commons | creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: works)?(?: [1-4] [05])?
 cc | commons | creative commons
-mpl-1 | mozilla | mozilla public license(?: version| v)? ?v?1(?: [01])?
-mpl-2 | mozilla | mozilla public license(?: version| v)? ?v?2(?: 0)?
+mpl-1 | mozilla | mozilla public license(?: version| v)? v?1(?: [01])?
+mpl-2 | mozilla | mozilla public license(?: version| v)? v?2(?: 0)?
 mpl | mozilla | mozilla public license
 mpl-2 | mpl | MPL(?: version| v)? 2(?: 0)?
-epl-1 | eclipse | eclipse public license(?: version| v)? ?v?1(?: 0)?
-epl-2 | eclipse | eclipse public license(?: version| v)? ?v?2(?: 0)?
+epl-1 | eclipse | eclipse public license(?: version| v)? v?1(?: 0)?
+epl-2 | eclipse | eclipse public license(?: version| v)? v?2(?: 0)?
 epl | eclipse | eclipse public license
 eupl | european | european union public licen[cs]e(?: [v1] ?[012]?)?
 eupl | eupl | EUPL(?: v?1 [012])?
@@ -122,7 +125,7 @@ zlib | warranty | this software is provided as is without any express or implied
 public-domain | domain | (?:released|placed|dedicated|released in|is) (?:in|into|to) the public domain
 public-domain | domain | public domain dedication
 proprietary | reserved | all rights reserved
-proprietary | reproduction | no part of this (?:publication|book|document|work) may be reproduced
+proprietary | reproduced | no part of this (?:publication|book|document|work) may be reproduced
 proprietary | confidential | proprietary and confidential
 proprietary | vorbehalten | alle rechte vorbehalten
 proprietary | réservés | tous droits réservés
