@@ -162,17 +162,27 @@ def repaired_turns(numbered: DataFrame, plans: DataFrame) -> DataFrame:
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for conv_id, letters, audit in zip(batch["conv_id"], batch["letters"], batch["audit"]):
-                edits = np.array(list(audit), dtype="U1")
-                numbers = np.cumsum(edits != "I") - 1
-                stays = np.flatnonzero(edits != "D")
+            done, size = [], 0
+            for at, (letters, audit) in enumerate(zip(batch["letters"], batch["audit"])):
+                edits = np.frombuffer(audit.encode(), dtype="S1")
+                numbers = np.cumsum(edits != b"I") - 1
+                stays = np.flatnonzero(edits != b"D")
                 if not len(stays):
                     continue
-                opening = edits[stays[0]] == "K" and _meaning(letters[-1 - numbers[stays[0]]])[1] == "s"
-                due = np.where((np.arange(len(stays)) - opening) % 2 == 0, "user", "assistant")
-                edits, numbers = edits[stays], numbers[stays]
-                yield pd.DataFrame({"conv_id": conv_id, "step": stays, "edit": edits, "due": due,
-                                    "number": np.where(edits == "I", -1, numbers)})
+                opening = edits[stays[0]] == b"K" and _meaning(letters[-1 - numbers[stays[0]]])[1] == "s"
+                done.append((np.full(len(stays), at), stays, edits[stays], (np.arange(len(stays)) - opening) % 2,
+                             np.where(edits[stays] == b"I", -1, numbers[stays])))
+                size += len(stays)
+                if size >= 100_000:
+                    yield table(batch, done)
+                    done, size = [], 0
+            if done:
+                yield table(batch, done)
+
+    def table(batch: pd.DataFrame, done: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        at, step, edit, due, number = map(np.concatenate, zip(*done))
+        return pd.DataFrame({"conv_id": batch["conv_id"].to_numpy()[at], "step": step, "edit": edit.astype("U1"),
+                             "due": np.array(["user", "assistant"], dtype=object)[due], "number": number})
 
     steps = plans.select("conv_id", "letters", "audit").mapInPandas(
         follow, f"conv_id {id_type}, step long, edit string, due string, number long")
