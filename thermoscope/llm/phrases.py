@@ -9,7 +9,9 @@ the sum of the leaves below it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -23,42 +25,57 @@ from thermoscope.staging import stage
 
 _ENDS = b".,;:!?\n\v\f\r"  # characters that no phrase crosses
 _PLAIN = bytes.maketrans(_ENDS + b"\t", b"." * len(_ENDS) + b" ")
-_CHUNK = 8_000_000  # bytes of text in a row of words
+_AT_ONCE = 4_000_000  # bytes of text
 _FILTER_BITS = 1 << 26
 
 
-def word_chunks(documents: DataFrame) -> DataFrame:
-    """Texts by language as ``lang, words, counts, codes``: some texts' distinct words,
-    how often each occurs, and all words in order as places in ``words`` (little-endian
-    32-bit integers, -1 where no phrase goes on)."""
-    def chunk(lang: str, texts: list[bytes]) -> pa.RecordBatch:
+class _Words:
+    """The words of some texts of one language: the distinct ones, and all in order as
+    places among them (-1 where no phrase goes on)."""
+
+    def __init__(self, lang: str, texts: list[bytes]):
         text = b" . ".join(texts).lower().translate(_PLAIN).replace(b".", b" . ") + b" ."
         words = pc.split_pattern(pa.array([text], pa.large_binary()).cast(pa.large_string()), " ").flatten()
         coded = words.filter(pc.not_equal(words, "")).dictionary_encode()
-        codes, distinct = coded.indices.to_numpy(), coded.dictionary
-        end = pc.index(distinct, ".").as_py()
-        counts = np.delete(np.bincount(codes, minlength=len(distinct)), end)
-        codes = np.where(codes == end, -1, codes - (codes > end)).astype("<i4")
-        distinct = pa.concat_arrays([distinct[:end], distinct[end + 1:]]).cast(pa.string())
-        return pa.RecordBatch.from_pydict({
-            "lang": [lang], "words": pa.ListArray.from_arrays([0, len(distinct)], distinct),
-            "counts": pa.ListArray.from_arrays([0, len(counts)], pa.array(counts, pa.int64())), "codes": [codes.tobytes()]})
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, end = coded.indices.to_numpy(), pc.index(coded.dictionary, ".").as_py()
+        self.lang = lang
+        self.codes = np.where(codes == end, -1, codes - (codes > end)).astype(np.int64)
+        self.distinct = pa.concat_arrays([coded.dictionary[:end], coded.dictionary[end + 1:]]).cast(pa.string())
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return np.append(_hashes(self.distinct), np.uint64(0))  # code -1 finds the last one
+
+    def frequent_pairs(self, words: _Filter) -> np.ndarray:
+        """Where two frequent words stand side by side."""
+        known = words.has(self.hashes)
+        known[-1] = False
+        here = known[self.codes]
+        return np.flatnonzero(here[:-1] & here[1:])
+
+    def text(self, codes: np.ndarray) -> pa.Array:
+        return self.distinct.take(pa.array(codes))
+
+
+def _map_words(documents: DataFrame, count: Callable[[_Words], dict], schema: str) -> DataFrame:
+    """Apply ``count`` to the words of some texts at a time. Texts are split into words
+    again for each count, which takes less than storing their words would."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
-        sizes: dict[str, int] = {}
+        sizes: Counter[str] = Counter()
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+            for lang, text in zip(batch["lang"], batch["text"].cast(pa.binary())):
+                lang, text = lang.as_py(), text.as_py()
                 waiting.setdefault(lang, []).append(text)
-                sizes[lang] = sizes.get(lang, 0) + len(text)
-                if sizes[lang] >= _CHUNK:
-                    yield chunk(lang, waiting.pop(lang))
+                sizes[lang] += len(text)
+                if sizes[lang] >= _AT_ONCE:
+                    yield pa.RecordBatch.from_pydict(count(_Words(lang, waiting.pop(lang))))
                     sizes[lang] = 0
-        for lang, texts in waiting.items():
-            yield chunk(lang, texts)
+        while waiting:
+            yield pa.RecordBatch.from_pydict(count(_Words(*waiting.popitem())))
 
-    return documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")
-                            ).mapInArrow(encode, "lang string, words array<string>, counts array<long>, codes binary")
+    return documents.select(F.coalesce("lang", F.lit("und")).alias("lang"),
+                            F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, schema)
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -94,68 +111,49 @@ class _Filter:
         return (self._bits.value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-class _Words:
-    """The words of a chunk in order, with their hashes."""
-
-    def __init__(self, words: pa.ListScalar, codes: pa.BinaryScalar):
-        self.distinct = words.values
-        self.codes = np.frombuffer(codes.as_py(), dtype="<i4").astype(np.int64)
-        self.hashes = np.append(_hashes(self.distinct), np.uint64(0))  # code -1 finds the last one
-
-    def frequent_pairs(self, words: _Filter) -> np.ndarray:
-        """Where two frequent words stand side by side."""
-        known = words.has(self.hashes)
-        known[-1] = False
-        here = known[self.codes]
-        return np.flatnonzero(here[:-1] & here[1:])
+def _word_counts(documents: DataFrame) -> DataFrame:
+    def count(text: _Words) -> dict:
+        counts = np.bincount(text.codes[text.codes >= 0], minlength=len(text.distinct))
+        return {"lang": pa.repeat(text.lang, len(counts)), "phrase": text.distinct, "n": counts.astype("i8")}
 
-    def text(self, codes: np.ndarray) -> pa.Array:
-        return self.distinct.take(pa.array(codes))
+    return _map_words(documents, count, "lang string, phrase string, n long")
 
 
-def _pair_counts(chunks: DataFrame, words: _Filter) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, *row in zip(batch["lang"], batch["words"], batch["codes"]):
-                chunk = _Words(*row)
-                at, size = chunk.frequent_pairs(words), len(chunk.distinct)
-                pairs, counts = np.unique(chunk.codes[at] * size + chunk.codes[at + 1], return_counts=True)
-                phrases = pc.binary_join_element_wise(chunk.text(pairs // max(size, 1)), chunk.text(pairs % max(size, 1)), " ")
-                yield pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(pairs)), "phrase": phrases, "n": counts})
+def _pair_counts(documents: DataFrame, words: _Filter) -> DataFrame:
+    def count(text: _Words) -> dict:
+        at, size = text.frequent_pairs(words), max(len(text.distinct), 1)
+        pairs, counts = np.unique(text.codes[at] * size + text.codes[at + 1], return_counts=True)
+        return {"lang": pa.repeat(text.lang, len(pairs)), "n": counts,
+                "phrase": pc.binary_join_element_wise(text.text(pairs // size), text.text(pairs % size), " ")}
 
-    return chunks.select("lang", "words", "codes").mapInArrow(count, "lang string, phrase string, n long")
+    return _map_words(documents, count, "lang string, n long, phrase string")
 
 
-def _leaves(chunks: DataFrame, words: _Filter, pairs: _Filter, groups: int, crowded: np.ndarray) -> DataFrame:
+def _leaves(documents: DataFrame, words: _Filter, pairs: _Filter, groups: int, crowded: np.ndarray) -> DataFrame:
     """Sequences of three words and, where it may count, a fourth, with their number in
-    each chunk. A sequence's first pair decides its group. The few pairs that are too
+    some texts. A sequence's first pair decides its group. The few pairs that are too
     frequent for any group are ``spread``: there the whole sequence decides."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, *row in zip(batch["lang"], batch["words"], batch["codes"]):
-                chunk = _Words(*row)
-                codes, size = chunk.codes, len(chunk.distinct) + 1
-                at = chunk.frequent_pairs(words)
-                pair = _joined(chunk.hashes[codes[at]], chunk.hashes[codes[at + 1]])
-                good = np.zeros(len(codes) + 1, dtype=bool)
-                good[at] = pairs.has(pair)
-                heads = good[at] & good[at + 1]
-                at, pair = at[heads], pair[heads]
-                last = np.where(good[at + 2], codes[np.minimum(at + 3, len(codes) - 1)], size - 1)
-                key = np.unique(codes[at] * size + codes[at + 1], return_inverse=True)[1]
-                key = np.unique(key * size + codes[at + 2], return_inverse=True)[1] * size + last
-                _, first, counts = np.unique(key, return_index=True, return_counts=True)
-                at, pair, last = at[first], pair[first], last[first]
-                spread = np.isin(pair, crowded)
-                whole = _joined(_joined(pair, chunk.hashes[codes[at + 2]]), chunk.hashes[np.where(last == size - 1, -1, last)])
-                yield pa.RecordBatch.from_pydict({
-                    "part": (np.where(spread, whole, pair) % np.uint64(groups)).astype("i8"), "spread": spread,
-                    "lang": pa.repeat(lang, len(at)),
-                    "head": pc.binary_join_element_wise(*[chunk.text(codes[at + i]) for i in range(3)], " "),
-                    "last": chunk.distinct.take(pa.array(last, mask=last == size - 1)), "n": counts})
-
-    return chunks.select("lang", "words", "codes").mapInArrow(
-        cut, "part long, spread boolean, lang string, head string, last string, n long")
+    def cut(text: _Words) -> dict:
+        codes, size = text.codes, len(text.distinct) + 1
+        at = text.frequent_pairs(words)
+        pair = _joined(text.hashes[codes[at]], text.hashes[codes[at + 1]])
+        good = np.zeros(len(codes) + 2, dtype=bool)
+        good[at] = pairs.has(pair)
+        heads = good[at] & good[at + 1]
+        at, pair = at[heads], pair[heads]
+        last = np.where(good[at + 2], codes[np.minimum(at + 3, len(codes) - 1)], size - 1)
+        key = np.unique(codes[at] * size + codes[at + 1], return_inverse=True)[1]
+        key = np.unique(key * size + codes[at + 2], return_inverse=True)[1] * size + last
+        _, first, counts = np.unique(key, return_index=True, return_counts=True)
+        at, pair, last = at[first], pair[first], last[first]
+        spread = np.isin(pair, crowded)
+        whole = _joined(_joined(pair, text.hashes[codes[at + 2]]), text.hashes[last])
+        return {"part": (np.where(spread, whole, pair) % np.uint64(groups)).astype("i8"), "spread": spread,
+                "lang": pa.repeat(text.lang, len(at)),
+                "head": pc.binary_join_element_wise(*[text.text(codes[at + i]) for i in range(3)], " "),
+                "last": text.distinct.take(pa.array(last, mask=last == size - 1)), "n": counts}
+
+    return _map_words(documents, cut, "part long, spread boolean, lang string, head string, last string, n long")
 
 
 def _long_phrases(leaves: DataFrame, least: int) -> DataFrame:
@@ -175,21 +173,19 @@ def _long_phrases(leaves: DataFrame, least: int) -> DataFrame:
 def count_phrases(documents: DataFrame, least: int = 30, group_size: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
     """The number of words per ``lang``, and ``lang, phrase, n`` for each phrase of one to
     four words that occurs ``least`` times. ``group_size`` bounds the leaves per group."""
-    chunks = stage(word_chunks(documents))
-    totals = chunks.select("lang", F.explode("counts").alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
-
-    def frequent(counts: DataFrame) -> DataFrame:
-        return stage(counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    def added(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
-    words = frequent(chunks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("word"))
-                     .select("lang", F.col("word.words").alias("phrase"), F.col("word.counts").alias("n")))
+    all_words = stage(added(_word_counts(documents)))
+    totals = all_words.groupBy("lang").agg(F.sum("n").alias("n"))
+    words = all_words.where(F.col("n") >= least)
     word_filter = _Filter(words)
-    pairs = frequent(_pair_counts(chunks, word_filter))
+    pairs = stage(added(_pair_counts(documents, word_filter)).where(F.col("n") >= least))
     leaves = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     crowded = [r[0].split(" ") for r in pairs.where(F.col("n") > group_size).select("phrase").collect()]  # leaves / group_size
     hashes = _joined(*[_hashes(pa.array([pair[i] for pair in crowded], pa.string())) for i in range(2)])
-    longer = frequent(_long_phrases(
-        _leaves(chunks, word_filter, _Filter(pairs), leaves // group_size + 1, hashes), least))
+    parts = _leaves(documents, word_filter, _Filter(pairs), leaves // group_size + 1, hashes)
+    longer = stage(added(_long_phrases(parts, least)).where(F.col("n") >= least))
     return totals, words.union(pairs).union(longer)
 
 
