@@ -27,6 +27,9 @@ def test_word_ids_equal_the_tokenizers():
     plain = Tokenizer.from_str(content)
     expected = [plain.encode(t, add_special_tokens=False).ids for t in ODD_TEXTS]
     assert [ids.tolist() for ids in WordTokenizer(content).encode(ODD_TEXTS)] == expected
+    rare = [f"a{chr(c)}b {chr(c)}" for c in range(0x21, 0x20000, 7) if not 0xD800 <= c < 0xE000]
+    assert [ids.tolist() for ids in WordTokenizer(content).encode(rare)] == [
+        e.ids for e in plain.encode_batch(rare, add_special_tokens=False)]
     forgetful = WordTokenizer(content, remember=1)
     assert [next(forgetful.encode([t])).tolist() for t in ODD_TEXTS] == expected
 

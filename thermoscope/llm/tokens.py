@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -19,10 +20,21 @@ _OTHERS = r"(?:[^\w\s']|[\d_])+"
 # A part ends only where a run of letters meets a run of other characters. An
 # apostrophe stays with both its neighbours, since "'s" and the like are units.
 _PARTS = re.compile(rf" |(?:{_LETTERS}|{_OTHERS}|'+)(?:'+|(?<=')(?:{_LETTERS}|{_OTHERS}))*")
-_SEGMENT = 1_000_000
+_SEGMENT = 4_000_000
 _BETWEEN = b"\xff" * 4  # stands between words; no id has these bytes
+
+
+def _unassigned() -> str:
+    """Ranges of the characters that Python's tables don't know; the tokenizer's may."""
+    known = np.array([unicodedata.category(chr(i)) != "Cn" for i in range(sys.maxunicode + 1)])
+    edges = np.flatnonzero(np.diff(known, prepend=True, append=True))
+    return "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.reshape(-1, 2).tolist())
+
+
 # Special tokens, and characters that count as white space in Python only.
 _UNLIKE = re.compile(r"<\||[\x1c-\x1f\x85]")
+_UNASSIGNED = re.compile(f"[{_unassigned()}]")
+_BELOW_UNASSIGNED = re.compile(r"[\x00-\u0377]*\Z")
 _ONE_WORD = re.compile(rf"{_LETTERS}\Z")
 
 
@@ -38,8 +50,8 @@ class WordTokenizer:
 
     The tokenizer drops white space, ignores case and never joins letters with
     other characters, so a text's ids are its words' ids in order. Each distinct
-    word of a batch is looked up once. Runs of letters, which are slow
-    to encode, are remembered across batches, up to ``remember`` of them.
+    word of a batch is looked up once. Words and their parts, which are slow to
+    encode, are remembered across batches, up to ``remember`` of each.
     """
 
     def __init__(self, content: str, remember: int = 1_000_000):
@@ -51,6 +63,7 @@ class WordTokenizer:
         self._ends[[i for token, i in vocabulary.items() if token.endswith(model["end_of_word_suffix"])]] = True
         self._remember = remember
         self._parts = {" ": _BETWEEN}
+        self._words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -70,7 +83,8 @@ class WordTokenizer:
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         text = " ".join(words)
-        if _UNLIKE.search(text) or not unicodedata.is_normalized("NFC", text):
+        if (_UNLIKE.search(text) or not unicodedata.is_normalized("NFC", text)
+                or not _BELOW_UNASSIGNED.match(text) and _UNASSIGNED.search(text)):
             if len(words) > 1:  # find the few words that need it
                 middle = len(words) // 2
                 return self._word_ids(words[:middle]) + self._word_ids(words[middle:])
@@ -85,7 +99,12 @@ class WordTokenizer:
         coded = split.flatten().dictionary_encode()
         if len(self._parts) > self._remember:
             self._parts = {" ": _BETWEEN}
-        word_ids = self._word_ids(coded.dictionary.to_pylist())
+        if len(self._words) > self._remember:
+            self._words = {}
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [w for w in words if w not in self._words]:
+            self._words.update(zip(new, self._word_ids(new)))
+        word_ids = list(map(self._words.__getitem__, words))
         pool = np.frombuffer(b"".join(word_ids), dtype="<u4")
         lengths = np.fromiter(map(len, word_ids), dtype=np.int64, count=len(word_ids)) // 4
         word = coded.indices.to_numpy()
