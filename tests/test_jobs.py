@@ -23,13 +23,14 @@ def test_run_ingest_writes_every_table(spark, data_root, tmp_path):
 def test_page_jobs_write_their_tables(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.001"
     out = str(tmp_path / "pages")
-    local.run_local_climate(spark, data_dir, out)
-    labels = [r.label for r in local.resolve_cities(spark, data_dir).limit(2).collect()]
-    pairs.run_pair_page(spark, data_dir, out, [tuple(labels)] if len(labels) == 2 else [])
-    countries.run_country_page(spark, data_dir, out)
-    for name in ("local_climate_yearly", "city_kpis", "city_briefing", "city_pair_comparison",
-                 "compare_monthly", "compare_daily", "country_comparison", "country_kpis"):
-        spark.read.parquet(f"{out}/{name}").count()
+    yearly = local.local_climate_yearly(spark, data_dir, out_dir=out)
+    labels = [r.label for r in yearly.select("label").distinct().limit(2).collect()]
+    pairs.city_pair_comparison(spark, data_dir, [tuple(labels)], out_dir=out)
+    countries.country_comparison(spark, data_dir, out_dir=out)
+    cities = yearly.select("label").distinct().count()
+    assert spark.read.parquet(f"{out}/city_kpis").count() == spark.read.parquet(f"{out}/city_briefing").count() == cities
+    for name in ("city_pair_comparison", "compare_monthly", "compare_daily", "country_comparison", "country_kpis"):
+        assert spark.read.parquet(f"{out}/{name}").count() > 0, name
 
 
 def test_merging_a_batch_twice_changes_nothing(spark, data_root):

@@ -66,7 +66,13 @@ def _inside(h: float) -> Column:
 
 def city_cells(resolved: DataFrame, daily: DataFrame,
                half_widths: Sequence[float] = DEFAULT_HALF_WIDTHS) -> DataFrame:
-    """``(label, lat, lon, half_width)``: cells of each label's chosen box.
+    """``(label, lat, lon, half_width)``: cells of each label's chosen box."""
+    return choose_cells(resolved, grid_cells(daily), half_widths)
+
+
+def choose_cells(resolved: DataFrame, known_cells: DataFrame,
+                 half_widths: Sequence[float] = DEFAULT_HALF_WIDTHS) -> DataFrame:
+    """``city_cells`` from the grid's cells ``(lat, lon, has_value)``.
 
     The chosen width is the smallest whose box holds a non-null value on some
     date; labels with no value in the widest box get no rows.
@@ -74,7 +80,7 @@ def city_cells(resolved: DataFrame, daily: DataFrame,
     hs = sorted(float(h) for h in half_widths)
     h_max = hs[-1]
     bucket = h_max
-    cells = (grid_cells(daily)
+    cells = (known_cells
              .withColumn("_bl", F.floor(F.col("lat") / bucket))
              .withColumn("_bo", F.floor(F.col("lon") / bucket)))
     points = (resolved.select(

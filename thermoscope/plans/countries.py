@@ -28,11 +28,13 @@ def country_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.country_annual(Inputs.of(spark, data_dir).monthly)
 
 
-def country_comparison(spark: SparkSession, data_dir: str, countries=None,
-                       start: int = START, end: int = END) -> DataFrame:
-    """Yearly means of the selected countries within the period."""
-    monthly = Inputs.of(spark, data_dir).monthly
-    return ops.country_annual(ops.filter_country_period(monthly, countries, start, end))
+def country_comparison(spark: SparkSession, data_dir: str, countries=None, start: int = START,
+                       end: int = END, out_dir: str | None = None) -> DataFrame:
+    """Yearly means of the selected countries within the period. Their KPI row is written
+    beside it, without ``out_dir`` to a new folder below the checkpoint folder."""
+    out = out_dir or new_folder(spark)
+    run_country_page(spark, data_dir, out, countries, start, end)
+    return spark.read.parquet(f"{out}/country_comparison")
 
 
 def country_period_mean(spark: SparkSession, data_dir: str, countries=None,

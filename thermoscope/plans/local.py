@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.functions import display
 from thermoscope.operators import catalog, indicators, nearest, regions, series, spatial
+from thermoscope.plans.ingest import new_folder
 from thermoscope.plans.inputs import Inputs
 from thermoscope.staging import stage
 
@@ -297,11 +298,14 @@ def region_annual_from(inp: Inputs) -> DataFrame:
 
 
 def local_climate_yearly(spark: SparkSession, data_dir: str, heat: float = 30.0,
-                         frost: float = 0.0) -> DataFrame:
-    """Every city's yearly page: city and regional means, anomaly, hot and
-    frost days."""
-    inp = Inputs.of(spark, data_dir)
-    return yearly_table(inp, region_annual_from(inp), heat, frost)
+                         frost: float = 0.0, out_dir: str | None = None) -> DataFrame:
+    """Every city's yearly page: city and regional means, anomaly, hot and frost days.
+
+    The page's other tables, ``city_kpis`` and ``city_briefing``, are written beside it.
+    Without ``out_dir`` they go to a new folder below the checkpoint folder."""
+    out = out_dir or new_folder(spark)
+    run_local_climate(spark, data_dir, out, heat, frost)
+    return spark.read.parquet(f"{out}/local_climate_yearly")
 
 
 def run_local_climate(spark: SparkSession, data_dir: str, out_dir: str,

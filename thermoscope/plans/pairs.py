@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.operators import compare, indicators, series
+from thermoscope.plans.ingest import new_folder
 from thermoscope.plans.inputs import Inputs
 
 
@@ -22,11 +23,14 @@ def city_yearly(city_daily: DataFrame, threshold: float = 30.0, window: int = 5)
     return per_year.join(smooth.select("label", "year", "smooth"), ["label", "year"])
 
 
-def city_pair_comparison(spark: SparkSession, data_dir: str, pairs,
-                         threshold: float = 30.0) -> DataFrame:
-    inp = Inputs.of(spark, data_dir)
-    return compare.pair_yearly(inp.for_cities(city_yearly(inp.set_daily, threshold)),
-                               compare.as_pairs(spark, pairs))
+def city_pair_comparison(spark: SparkSession, data_dir: str, pairs, threshold: float = 30.0,
+                         year: int = 2003, out_dir: str | None = None) -> DataFrame:
+    """Yearly means and hot-day counts of both cities of each pair. The page's monthly and
+    daily tables are written beside it, without ``out_dir`` to a new folder below the
+    checkpoint folder."""
+    out = out_dir or new_folder(spark)
+    run_pair_page(spark, data_dir, out, pairs, threshold, year)
+    return spark.read.parquet(f"{out}/city_pair_comparison")
 
 
 def compare_annual(spark: SparkSession, data_dir: str, pairs) -> DataFrame:

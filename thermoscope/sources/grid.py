@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermoscope import schemas
@@ -153,6 +153,42 @@ def grid_ingest(raw: DataFrame, unit: str = "auto") -> DataFrame:
     return daily_means(to_celsius(latest_readings(conformed), kelvin))
 
 
+def grid_history(raw: DataFrame, unit: str = "auto") -> DataFrame:
+    """The daily grid as it was known after each delivery, with validity intervals.
+
+    One row per date, cell and ``received_at`` of its readings: ``known_from``,
+    ``known_to`` (the next one; null for the last) and the ``temp_c`` that ``grid_ingest``
+    gives from the readings received by then, in the unit of the whole table. Each
+    delivery changes the date's sum and count by what it adds to and takes from its
+    time steps, so no past state is computed anew. One shuffle, as in the ingest.
+    """
+    cell = ["obs_date", "lat", "lon"]
+    conformed = conform_readings(raw)
+    delivered = conformed.repartition(*cell).groupBy(*cell, "time", "received_at").agg(F.max("t2m").alias("t2m"))
+    celsius = to_celsius(delivered, unit_is_kelvin(conformed, unit))
+    steps = Window.partitionBy(*cell, "time").orderBy("received_at")
+    value = F.when(F.col("in_range"), F.col("value_c"))
+    changes = celsius.select(*cell, "time", "received_at", value.alias("value")).withColumn("old", F.lag("value").over(steps))
+
+    def change(of) -> Column:
+        return F.sum(of(F.col("value")) - of(F.col("old")))
+
+    by_delivery = changes.groupBy(*cell, "received_at").agg(
+        change(lambda v: F.coalesce(v, F.lit(0.0))).alias("added"),
+        change(lambda v: v.isNotNull().cast("long")).alias("more"))
+    deliveries = Window.partitionBy(*cell).orderBy("received_at")
+    count = F.sum("more").over(deliveries)
+    return by_delivery.select(
+        *cell, F.col("received_at").alias("known_from"), F.lead("received_at").over(deliveries).alias("known_to"),
+        F.when(count > 0, F.sum("added").over(deliveries) / count).alias("temp_c"))
+
+
+def grid_known_at(history: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The daily grid as it was known at ``moment``, from ``grid_history``."""
+    current = (F.col("known_from") <= moment) & (F.col("known_to").isNull() | (F.col("known_to") > moment))
+    return history.where(current).select("obs_date", "lat", "lon", "temp_c")
+
+
 def write_daily_grid(daily: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store the daily grid partitioned by year, sorted by date and cell, so
     date-range filters prune partitions and coordinate filters skip row
