@@ -7,10 +7,10 @@ from collections import defaultdict
 
 import xxhash
 
-from thermoscope.llm.components import components
 from thermoscope.llm.exact import exact_duplicates, keep_one_copy
 from thermoscope.llm.lines import remove_repeated_lines
 from thermoscope.llm.simhash import keep_one_of_each, links, near_duplicates
+from thermoscope.operators.components import components
 
 SCHEMA = "doc_id long, text string, _row string, source string"
 TEXTS = [None, "", " \t\n", "a b", "ab", "a  b", "ab ", "x" * 30, "x" * 29 + " x", "x" * 31, "Ab", "é" * 9, "é" * 9]
@@ -91,8 +91,8 @@ def test_repeated_runs_of_lines_go(spark):
     shared = "one\ntwo\nthree\nfour"
     texts = [f"a\n{shared}\nb", f"{shared}\nc", "x\none\ntwo\ny", None, "", f"d\n{shared}", "p\np\np\np\np\np"]
     rows = {r.doc_id: r for r in remove_repeated_lines(documents(spark, texts)).collect()}
-    assert [rows[i].text for i in range(7)] == [texts[0], "c", texts[2], None, "", "d", "p"]
-    assert [rows[i].removed_lines for i in range(7)] == [0, 4, 0, 0, 0, 4, 5]
+    assert [rows[i].text for i in range(7)] == [texts[0], "c", texts[2], None, "", "d", "p\np\np"]
+    assert [rows[i].removed_lines for i in range(7)] == [0, 4, 0, 0, 0, 4, 3]
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 
 
@@ -118,16 +118,22 @@ def test_long_passages_go_from_inside_lines(spark):
 def test_removed_words_match_brute_force(spark):
     rng = random.Random(2)
     texts = [" ".join(rng.choice("ab") for _ in range(rng.randrange(60))) for _ in range(60)]
-    seen, expected = set(), []
-    for words in map(str.split, texts):
+    texts += ["ha " * 99 + "ha", "ho ho", "c d e f g h i j k l m n " * 3]
+    seen, expected = {}, []
+    for number, words in enumerate(map(str.split, texts)):
         gone = set()
         for i in range(len(words) - 11):
-            window = tuple(words[i:i + 12])
-            gone |= set(range(i, i + 12)) if window in seen else set()
-            seen.add(window)
+            first, place = seen.setdefault(tuple(words[i:i + 12]), (number, i))
+            if (first, place) != (number, i):  # a text's own first occurrence stays whole
+                gone |= set(range(max(i, place + 12) if first == number else i, i + 12))
         expected.append(" ".join(w for i, w in enumerate(words) if i not in gone))
     rows = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts), least_words=12).collect()}
-    assert [rows[i] for i in range(60)] == expected and expected != texts
+    assert [rows[i] for i in range(63)] == expected and expected[60] == "ha " * 11 + "ha"
+
+
+def test_braces_and_blanks_are_no_passage(spark):
+    texts = ["def f():\n  {\n  }\n\n}\n}", "def g():\n  {\n  }\n\n}\n}"]
+    assert sorted(r.text for r in remove_repeated_lines(documents(spark, texts)).collect()) == texts
 
 
 def test_runs_go_though_their_parts_stood_earlier_elsewhere(spark):

@@ -1,11 +1,10 @@
 """Removing passages that already stood elsewhere in the corpus.
 
-A passage counts if it has a number of words, wherever it begins and ends in its
-lines, or a number of whole lines. Every such stretch of a text is a window. Of the short
-groups of words in a window the one with the smallest hash is selected (winnowing), so
-equal windows select equal groups, and only windows whose group was selected more than
-once can be repeated. These are compared as a whole: each but the first of its kind in the
-corpus is removed.
+A text is read as words and as lines. Of all short groups of either that lie in a window
+the one with the smallest hash is selected (winnowing), so equal passages as long as
+a window have a selected group in common. Each group is joined with its first place in the
+corpus, and the texts around both places are compared, as far as they agree in both
+directions. What agrees is removed from the later place.
 """
 
 from __future__ import annotations
@@ -23,10 +22,15 @@ from thermoscope.llm.tables import read_table
 from thermoscope.staging import stage
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_GROUP = 10  # words
-_LINES = 1 << 30  # Places from here on count lines, those below count words.
+_GROUP = 30  # words
+_TEXT = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 _AT_ONCE = 200  # texts
-_RUNS = "array<struct<start:int,end:int>>"
+_BUCKETS = 1 << 20
+
+
+def _parts(text: bytes, lines: bool) -> list[bytes]:
+    """The words, or the lines with a letter or digit (others, such as braces, say nothing)."""
+    return [line for line in text.split(b"\n") if _TEXT.search(line)] if lines else text.split()
 
 
 def _over(values: np.ndarray, length: int, combine: Callable) -> np.ndarray:
@@ -44,118 +48,114 @@ def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-class _Windows:
-    """The windows of ``length`` parts (words or lines) in some texts."""
-
-    def __init__(self, parts: list[list[bytes]], length: int, first_place: int):
-        sizes = np.array([len(p) for p in parts], dtype=np.int64)
-        flat = np.fromiter(chain.from_iterable(parts), dtype=object, count=sizes.sum())
-        owner = np.repeat(np.arange(len(parts)), sizes)
-        self.hashes, self.length = pd.util.hash_array(flat, categorize=False), length
-        self.at = np.flatnonzero(owner[:max(len(flat) - length + 1, 0)] == owner[length - 1:])
-        self.owner = owner[self.at]
-        self.place = self.at - (np.cumsum(sizes) - sizes)[self.owner] + first_place
-
-    def selected(self, group: int) -> tuple[np.ndarray, ...]:
-        """Owner, hash, first and last window of each selected group."""
-        if not len(self.at):
-            return (self.at,) * 4
-        groups = _over(self.hashes, group, _joined)
-        least = _over(np.arange(len(groups)), self.length - group + 1,
-                      lambda a, b: np.where(groups[b] <= groups[a], b, a))[self.at]
-        new = np.flatnonzero((np.diff(least) != 0) | (np.diff(self.owner) != 0)) + 1
-        first, last = np.append(0, new), np.append(new, len(least)) - 1
-        return self.owner[first], groups[least[first]].view("i8"), self.place[first], self.place[last]
-
-    def among(self, runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
-        """Owner, hash and place of the windows that begin in their text's runs."""
-        if not len(self.at):
-            return (self.at,) * 3
-        wanted = np.concatenate([_within(self.place[a:b], *run) for run, a, b in zip(
-            runs, np.searchsorted(self.owner, np.arange(len(runs))),
-            np.searchsorted(self.owner, np.arange(len(runs)), side="right"))])
-        return self.owner[wanted], _over(self.hashes, self.length, _joined)[self.at[wanted]].view("i8"), self.place[wanted]
-
-
-def _within(places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Whether each place is in one of the runs."""
-    return np.searchsorted(np.sort(starts), places, side="right") > np.searchsorted(np.sort(ends), places, side="right")
-
-
-def _windows(texts: pd.Series, least_lines: int, least_words: int) -> tuple[_Windows, _Windows]:
-    data = [text.encode() for text in texts]
-    return (_Windows([d.split() for d in data], least_words, 0),
-            _Windows([d.split(b"\n") for d in data], least_lines, _LINES))
-
-
-def repeated_windows(documents: DataFrame, least_lines: int = 3, least_words: int = 50) -> DataFrame:
-    """``doc_id, runs``: where the windows begin that stood earlier in the corpus.
-
-    Documents are ordered by ``doc_id``, windows by their place. Runs are of places
-    (``end`` exclusive): the numbers of words from 0, or those of lines from ``_LINES``.
-    """
+def _select(parts: list[list[bytes]], group: int, window: int) -> tuple[np.ndarray, ...]:
+    """Text, hash and place of the groups selected in all windows of the texts' parts."""
+    sizes = np.array([len(p) for p in parts], dtype=np.int64)
+    flat = np.fromiter(chain.from_iterable(parts), dtype=object, count=sizes.sum())
+    owner = np.repeat(np.arange(len(parts)), sizes)
+    whole = np.flatnonzero(owner[:max(len(flat) - window + 1, 0)] == owner[window - 1:])
+    if not len(whole):
+        return (whole,) * 3
+    hashes = _over(pd.util.hash_array(flat, categorize=False), group, _joined)
+    least = _over(np.arange(len(hashes)), window - group + 1, lambda a, b: np.where(hashes[b] <= hashes[a], b, a))
+    picked = np.unique(least[whole])
+    return owner[picked], hashes[picked].view("i8"), picked - (np.cumsum(sizes) - sizes)[owner[picked]]
+
+
+def _among(rows: DataFrame, doc_id: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that may have one of the ids (or, with ``left_anti``, the others). Ids are
+    told apart by about a million buckets, so what is broadcast has a fixed bound."""
+    def bucket(name: str):
+        return F.pmod(F.xxhash64(name), F.lit(_BUCKETS))
+
+    buckets = ids.select(bucket("doc_id").alias("_bucket")).distinct()
+    return rows.withColumn("_bucket", bucket(doc_id)).join(F.broadcast(buckets), "_bucket", how).drop("_bucket")
+
+
+def repeated_places(documents: DataFrame, least_lines: int = 3, least_words: int = 50) -> DataFrame:
+    """Where passages may repeat earlier ones: ``doc_id, lines`` (whether places count lines),
+    ``start`` in the document, ``back`` (how far back the earlier one is, if it is in the
+    same document) and ``earlier``, the text that stood there first. Documents are ordered by
+    ``doc_id``, passages by their place."""
     texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     key = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}"
+    group_words = min(_GROUP, least_words)
+    around = least_words - group_words
 
     def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), _AT_ONCE):
                 some = batch.iloc[at:at + _AT_ONCE]
-                words, lines = _windows(some["text"], least_lines, least_words)
-                for found in (words.selected(min(_GROUP, least_words)), lines.selected(least_lines)):
-                    owner, hashes, first, last = found
-                    yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy()[owner], "hash": hashes,
-                                        "start": first, "end": last + 1})
+                data = [text.encode() for text in some["text"]]
+                for lines, group, window in ((False, group_words, least_words), (True, least_lines, least_lines)):
+                    owner, hashes, place = _select([_parts(d, lines) for d in data], group, window)
+                    yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy()[owner], "lines": lines, "hash": hashes,
+                                        "place": place})
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def quote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), _AT_ONCE):
-                some = batch.iloc[at:at + _AT_ONCE]
-                runs = list(zip(some["starts"], some["ends"]))
-                for windows in _windows(some["text"], least_lines, least_words):
-                    owner, hashes, place = windows.among(runs)
-                    yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy()[owner], "hash": hashes, "place": place})
-
-    @F.pandas_udf(_RUNS)
-    def without_firsts(starts: pd.Series, ends: pd.Series, firsts: pd.Series) -> pd.Series:
-        def runs(starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray | None) -> list[dict[str, int]]:
-            places = np.unique(np.concatenate([np.arange(a, b) for a, b in zip(starts, ends)]))
-            places = places if firsts is None else np.setdiff1d(places, firsts)
-            return [{"start": int(run[0]), "end": int(run[-1]) + 1}
-                    for run in np.split(places, np.flatnonzero(np.diff(places) != 1) + 1) if len(run)]
-
-        return pd.Series([runs(*row) for row in zip(starts, ends, firsts)])
-
+            for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
+                parts = {lines: _parts(text.encode(), lines) for lines in {s["lines"] for s in spans}}
+                yield pd.DataFrame([(doc_id, s["lines"], s["from"], s["to"], (b"\n" if s["lines"] else b" ").join(
+                    parts[s["lines"]][s["from"]:s["to"]])) for s in spans], columns=["source", "lines", "from", "to", "earlier"])
+
+    marks = stage(texts.mapInPandas(select, f"{key}, lines boolean, hash long, place int"))
+    firsts = (marks.groupBy("lines", "hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").select("lines", "hash", "first"))
     # Joins are merged at any size: both sides grow with the corpus.
-    marks = stage(texts.mapInPandas(select, f"{key}, hash long, start int, end int"))
-    again = marks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    possible = stage(marks.join(again.hint("merge"), "hash").groupBy("doc_id")
-                     .agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-                     .select("doc_id", F.col("runs.start").alias("starts"), F.col("runs.end").alias("ends")))
-    firsts = (texts.join(possible.hint("merge"), "doc_id").mapInPandas(compare, f"{key}, hash long, place int")
-              .groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-              .groupBy("first.doc_id").agg(F.collect_list("first.place").alias("firsts")))
-    return (possible.join(firsts.hint("merge"), "doc_id", "left")
-            .select("doc_id", without_firsts("starts", "ends", "firsts").alias("runs")).where(F.size("runs") > 0))
-
-
-def cut(text: str, runs: list[tuple[int, int]], least_lines: int, least_words: int) -> tuple[str, int]:
-    """The text without the windows that begin in ``runs``, and the number of lines that
-    went as a whole. What is left of a line stays on it."""
-    lines = text.split("\n")
-    words = [[m.span() for m in _WORD.finditer(line)] for line in lines]
-    gone_lines, gone = np.zeros(len(lines), dtype=bool), np.zeros(sum(map(len, words)) + 1, dtype=bool)
-    for start, end in runs:
-        if start >= _LINES:
-            gone_lines[start - _LINES:end - _LINES + least_lines - 1] = True
-        else:
-            gone[start:min(end + least_words - 1, len(gone) - 1)] = True
-    kept, at = [], 0
-    for line, spans, whole in zip(lines, words, gone_lines):
+    back = F.col("place") - F.col("first.place")
+    runs = (marks.join(firsts.hint("merge"), ["lines", "hash"]).where(F.struct("doc_id", "place") != F.col("first"))
+            .groupBy("doc_id", F.col("first.doc_id").alias("source"), "lines", back.alias("back"))
+            .agg(F.min("place").alias("start"), F.max("place").alias("end")))
+    before = F.when(F.col("lines"), 0).otherwise(F.least(F.lit(around), "start", F.col("start") - F.col("back")))
+    after = F.when(F.col("lines"), least_lines).otherwise(group_words + around)
+    runs = stage(runs.select("doc_id", "source", "lines", "back", (F.col("start") - before).alias("start"),
+                             (F.col("start") - before - F.col("back")).alias("from"),
+                             (F.col("end") + after - F.col("back")).alias("to")))
+    spans = runs.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set(F.struct("lines", "from", "to")).alias("spans"))
+    quotes = (_among(texts, "doc_id", runs.select(F.col("source").alias("doc_id"))).join(spans.hint("merge"), "doc_id")
+              .mapInPandas(quote, f"source {key.split(' ', 1)[1]}, lines boolean, from int, to int, earlier binary"))
+    return runs.join(quotes.hint("merge"), ["source", "lines", "from", "to"]).select(
+        "doc_id", "lines", "start", F.when(F.col("source") == F.col("doc_id"), F.col("back")).alias("back"), "earlier")
+
+
+def _runs(which: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Where at least ``least`` places in a row are true."""
+    edges = np.flatnonzero(np.diff(which, prepend=False, append=False)).reshape(-1, 2)
+    return [(a, b) for a, b in edges.tolist() if b - a >= least]
+
+
+def _repeated(parts: list[bytes], places: list[dict], lines: bool, group: int, least: int) -> np.ndarray:
+    """Which parts go: those that agree with earlier texts for ``group`` parts at a time
+    and ``least`` in all. Of a text that repeats itself, the first ``least`` parts stay."""
+    agree, gone = np.zeros(len(parts), dtype=bool), np.zeros(len(parts), dtype=bool)
+    for place in places:
+        if place["lines"] != lines:
+            continue
+        start, back = place["start"], place["back"]
+        same = np.array([a == b for a, b in zip(parts[start:], _parts(place["earlier"], lines))], dtype=bool)
+        for a, b in _runs(same, group):
+            agree[start + a:start + b] = True
+            gone[start + (a if back is None or back != back else max(a, a - int(back) + least)):start + b] = True
+    long = np.zeros(len(parts), dtype=bool)
+    for a, b in _runs(agree, least):
+        long[a:b] = True
+    return gone & long
+
+
+def cut(text: str, places: list[dict], least_lines: int, least_words: int) -> tuple[str, int]:
+    """The text without what agrees with the earlier texts, and the number of lines
+    that went as a whole. What is left of a line stays on it."""
+    data = text.encode()
+    gone = np.append(_repeated(_parts(data, False), places, False, min(_GROUP, least_words), least_words), False)
+    gone_lines = iter(_repeated(_parts(data, True), places, True, least_lines, least_lines))
+    kept, at, lines = [], 0, text.split("\n")
+    for line in lines:
+        spans = [m.span() for m in _WORD.finditer(line)]
         out = gone[at:at + len(spans)]
         inside = out.all() if spans else at > 0 and gone[at - 1] and gone[at]
         at += len(spans)
-        if whole or inside:
+        if (_TEXT.search(line.encode()) and next(gone_lines)) or inside:
             continue
         if out.any():
             stays = np.flatnonzero(~out)
@@ -169,23 +169,31 @@ def cut(text: str, runs: list[tuple[int, int]], least_lines: int, least_words: i
 def remove_repeated_lines(documents: DataFrame, least_lines: int = 3, least_words: int = 50) -> DataFrame:
     """The documents without passages of ``least_words`` words or ``least_lines`` whole lines
     that stood earlier, with their own columns and ``removed_lines``, the number of
-    lines that went as a whole (in place of a column of that name). The first occurrence of
-    a passage stays. A document may end up empty. Null texts stay null. Rows that repeat a
-    ``doc_id`` count as one document; a row without ``doc_id`` is left as it is."""
-    @F.pandas_udf("text string, removed int")
-    def shorten(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(None, 0) if t is None or a is None else cut(t, list(zip(a, b)), least_lines, least_words)
-                             for t, a, b in zip(text, starts, ends)], columns=["text", "removed"])
+    lines that went as a whole (in place of a column of that name).
 
-    runs = stage(repeated_windows(documents, least_lines, least_words)).select(F.struct("doc_id").alias("_key"), "runs")
+    The first occurrence of a passage stays, also within one text. A passage of words may be
+    put together from several earlier texts if each has 30 of its words in a row. Lines without
+    a letter or digit don't count as lines. A document may end up empty. Null texts stay
+    null. Rows that repeat a ``doc_id`` count as one document; a row without ``doc_id`` is
+    left as it is. Text written without spaces counts by lines only."""
+    @F.pandas_udf("text string, removed int")
+    def shorten(text: pd.Series, places: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if t is None or p is None else cut(t, list(p), least_lines, least_words)
+                             for t, p in zip(text, places)], columns=["text", "removed"])
+
+    places = stage(repeated_places(documents, least_lines, least_words))
+    ids = places.select("doc_id").distinct()
+    by_document = places.groupBy(F.struct("doc_id").alias("_key")).agg(
+        F.collect_list(F.struct("lines", "start", "back", "earlier")).alias("_places"))
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"))
-    # Merged at any size: both sides grow with the corpus.
-    both = rows.join(runs.hint("merge"), F.col("_row.doc_id") == F.col("_key.doc_id"), "left")
-    changed = F.col("runs").isNotNull() & F.col("_row.text").isNotNull()
-    both = both.withColumn("_cut", shorten(F.when(changed, F.col("_row.text")), "runs.start", "runs.end"))
-    text = F.when(changed, F.col("_cut.text")).otherwise(F.col("_row.text"))
-    return both.select(*[text.alias(c) if c == "text" else F.col(f"_row.`{c}`")
-                         for c in documents.columns if c != "removed_lines"], F.col("_cut.removed").alias("removed_lines"))
+    others = [c for c in documents.columns if c != "removed_lines"]
+    both = (_among(rows, "_row.doc_id", ids).join(by_document.hint("merge"), F.col("_row.doc_id") == F.col("_key.doc_id"), "left")
+            .withColumn("_cut", shorten(F.when(F.col("_places").isNotNull(), F.col("_row.text")), "_places")))
+    text = F.when(F.col("_places").isNotNull() & F.col("_row.text").isNotNull(), F.col("_cut.text")).otherwise(F.col("_row.text"))
+    changed = both.select(*[text.alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in others],
+                          F.col("_cut.removed").alias("removed_lines"))
+    return changed.unionByName(_among(rows, "_row.doc_id", ids, "left_anti").select(
+        *[F.col(f"_row.`{c}`") for c in others], F.lit(0).alias("removed_lines")))
 
 
 def clean_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
