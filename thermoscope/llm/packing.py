@@ -66,10 +66,12 @@ def sequences(pieces: DataFrame, spread: int = 1024) -> DataFrame:
 
     Adds ``sequence_id``, unique in the result, and ``offset``, the piece's place
     in its sequence (0, since each fills its own). Any other columns stay. One
-    length may hold most rows, so each is dealt to up to ``spread`` tasks.
+    length may hold most rows, so each is dealt to up to ``spread`` tasks. Within a
+    length the order is shuffled, copies of a document included.
     """
-    dealt = pieces.repartition("length", F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(spread)))
-    return (dealt.sortWithinPartitions("length", "doc_id", "start")
+    shuffled = pieces.withColumn("_shuffled", F.xxhash64("doc_id", "start", F.monotonically_increasing_id()))
+    return (shuffled.repartition("length", F.pmod("_shuffled", F.lit(spread)))
+            .sortWithinPartitions("length", "_shuffled").drop("_shuffled")
             .withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long")))
 
 
