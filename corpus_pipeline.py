@@ -23,7 +23,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``sf_dir``."""
+    """Apply all stages to the ``documents`` table of ``sf_dir``.
+
+    Null and empty texts are judged like any other text; those that pass the first stage
+    are copies of each other, so one of them stays. Repeated rows end up as one document.
+    An empty table gives no sequences. The stages' tables are read until the result is
+    written; ``thermoscope.staging.release_staged`` deletes them then.
+    """
     documents = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES[:-1]:
         documents = stage(apply(spark, documents, sf_dir))
