@@ -10,6 +10,8 @@ from statistics import mean, median
 import pytest
 
 from thermoscope.operators import areas, trends
+from thermoscope.plans import trends as jobs
+from thermoscope.plans.inputs import Inputs
 from thermoscope.sources import grid
 
 ANNUAL = "label string, year int, temp_c double"
@@ -114,3 +116,13 @@ def test_history_gives_every_past_grid(spark):
         then = {tuple(r) for r in grid.grid_known_at(history, moment).collect()}
         assert then == {tuple(r) for r in grid.grid_ingest(raw.where(raw.received_at <= moment), "K").collect()}
     assert history.where("known_to IS NULL").count() == grid.grid_ingest(raw, "K").count()
+
+
+def test_rankings_and_restated_figures_keep_their_bounds(spark, data_root):
+    inputs = Inputs(spark, f"{data_root}/sf0.001")
+    ranked = jobs.region_city_ranking(spark, inputs).collect()
+    assert ranked and all(1 <= rank <= r.n_cities for r in ranked for rank in (r.mean_rank, r.delta_rank, r.hot_rank) if rank)
+    for r in ranked:
+        assert r.mean_rank == 1 + sum(o.region == r.region and round(o.mean_c, 6) > round(r.mean_c, 6) for o in ranked)
+    late = jobs.restated_figures(spark, f"{data_root}/sf0.001", dt.datetime(2100, 1, 1)).collect()
+    assert late and not any(r.restated for r in late) and all(r.then_hot == r.now_hot for r in late)
