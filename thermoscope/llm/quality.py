@@ -90,15 +90,14 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, good_share: float, steps: int = 50)
     return float(beta[0] / scale), float(beta[1])
 
 
-def fit_quality_model(documents: DataFrame, labels: DataFrame, dictionary_documents: int = 1000,
-                      curve_documents: int = 2000, excerpt_chars: int = 1000) -> QualityModel:
+def fit_quality_model(documents: DataFrame, labels: DataFrame, dictionary_documents: int = 300,
+                      curve_documents: int = 2000) -> QualityModel:
     """Fit on a bounded sample of labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; other values are
-    ignored). Per class, ``dictionary_documents`` give the dictionary an
-    excerpt of ``excerpt_chars`` characters from a place that depends on the
-    document's id, and ``curve_documents`` others fit the curve with their whole
-    texts. The sample is chosen by a hash of the id, so it is the same each run.
+    ignored). Per class, the whole texts of ``dictionary_documents`` make up the
+    dictionary, and those of ``curve_documents`` others fit the curve. The
+    sample is chosen by a hash of the id, so it is the same each run.
 
     With labels of one class only, every document scores 1 or 0 (nearly);
     without any, 0.5.
@@ -125,11 +124,8 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, dictionary_docume
     id_type = labels.schema["doc_id"].dataType.simpleString()
     sample = F.broadcast(spark.createDataFrame(part, f"doc_id {id_type}, quality int, teaches boolean"))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(sample, "doc_id")
-    place = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1)
-    excerpts = texts.where("teaches").select(
-        "doc_id", "quality", F.substring("text", place.cast("int") + 1, F.lit(excerpt_chars)).alias("excerpt")).collect()
-    content = [" ".join(r.excerpt for r in sorted(excerpts, key=lambda r: r.doc_id) if r.quality == q).encode()
-               for q in (0, 1)]
+    teachers = sorted(texts.where("teaches").select("doc_id", "quality", "text").collect())
+    content = [" ".join(r.text for r in teachers if r.quality == q).encode() for q in (0, 1)]
     model = QualityModel(content[1], content[0], 0.0, 0.0)
     if not all(len(c) >= 8 for c in content):  # the labelled documents have no text to learn from
         return QualityModel(b"", b"", 0.0, 0.0)
