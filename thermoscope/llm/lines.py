@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from itertools import chain
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _GROUP = 30  # words
 _TEXT = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 _AT_ONCE = 200  # texts
+_QUOTED = 1 << 23  # bytes
 _BUCKETS = 1 << 20
 
 
@@ -58,7 +60,8 @@ def _select(parts: list[list[bytes]], group: int, window: int) -> tuple[np.ndarr
         return (whole,) * 3
     hashes = _over(pd.util.hash_array(flat, categorize=False), group, _joined)
     least = _over(np.arange(len(hashes)), window - group + 1, lambda a, b: np.where(hashes[b] <= hashes[a], b, a))
-    picked = np.unique(least[whole])
+    least = least[whole]
+    picked = least[np.diff(least, prepend=-1) > 0]  # they never move back
     return owner[picked], hashes[picked].view("i8"), picked - (np.cumsum(sizes) - sizes)[owner[picked]]
 
 
@@ -74,9 +77,9 @@ def _among(rows: DataFrame, doc_id: str, ids: DataFrame, how: str = "left_semi")
 
 def repeated_places(documents: DataFrame, least_lines: int = 3, least_words: int = 50) -> DataFrame:
     """Where passages may repeat earlier ones: ``doc_id, lines`` (whether places count lines),
-    ``start`` in the document, ``back`` (how far back the earlier one is, if it is in the
-    same document) and ``earlier``, the text that stood there first. Documents are ordered by
-    ``doc_id``, passages by their place."""
+    ``start`` and ``length`` in the document, and what stood there first: ``back``, how far back
+    it is in the same document, or 0 and ``earlier``, the text of another one. Documents are
+    ordered by ``doc_id``, passages by their place."""
     texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     key = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}"
     group_words = min(_GROUP, least_words)
@@ -93,11 +96,21 @@ def repeated_places(documents: DataFrame, least_lines: int = 3, least_words: int
                                         "place": place})
 
     def quote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["source", "lines", "from", "to", "earlier"]
+        quoted, size = [], 0
         for batch in batches:
-            for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
-                parts = {lines: _parts(text.encode(), lines) for lines in {s["lines"] for s in spans}}
-                yield pd.DataFrame([(doc_id, s["lines"], s["from"], s["to"], (b"\n" if s["lines"] else b" ").join(
-                    parts[s["lines"]][s["from"]:s["to"]])) for s in spans], columns=["source", "lines", "from", "to", "earlier"])
+            for doc_id, text, *spans in batch.itertuples(index=False, name=None):
+                data, parts = text.encode(), {}
+                for lines, start, end in zip(*spans):
+                    if lines not in parts:
+                        parts[lines] = _parts(data, lines)
+                    earlier = (b"\n" if lines else b" ").join(parts[lines][start:end])
+                    quoted.append((doc_id, lines, start, end, earlier))
+                    size += len(earlier) + 100
+                    if size > _QUOTED:
+                        yield pd.DataFrame(quoted, columns=columns)
+                        quoted, size = [], 0
+        yield pd.DataFrame(quoted, columns=columns)
 
     marks = stage(texts.mapInPandas(select, f"{key}, lines boolean, hash long, place int"))
     firsts = (marks.groupBy("lines", "hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
@@ -112,11 +125,16 @@ def repeated_places(documents: DataFrame, least_lines: int = 3, least_words: int
     runs = stage(runs.select("doc_id", "source", "lines", "back", (F.col("start") - before).alias("start"),
                              (F.col("start") - before - F.col("back")).alias("from"),
                              (F.col("end") + after - F.col("back")).alias("to")))
-    spans = runs.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set(F.struct("lines", "from", "to")).alias("spans"))
-    quotes = (_among(texts, "doc_id", runs.select(F.col("source").alias("doc_id"))).join(spans.hint("merge"), "doc_id")
+    own = F.col("source") == F.col("doc_id")
+    length = (F.col("to") - F.col("from")).alias("length")
+    elsewhere = runs.where(~own)
+    spans = elsewhere.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set(F.struct("lines", "from", "to")).alias("spans"))
+    quotes = (_among(texts, "doc_id", elsewhere.select(F.col("source").alias("doc_id"))).join(spans.hint("merge"), "doc_id")
+              .select("doc_id", "text", "spans.lines", "spans.from", "spans.to")
               .mapInPandas(quote, f"source {key.split(' ', 1)[1]}, lines boolean, from int, to int, earlier binary"))
-    return runs.join(quotes.hint("merge"), ["source", "lines", "from", "to"]).select(
-        "doc_id", "lines", "start", F.when(F.col("source") == F.col("doc_id"), F.col("back")).alias("back"), "earlier")
+    quoted = elsewhere.join(quotes.hint("merge"), ["source", "lines", "from", "to"]).select(
+        "doc_id", "lines", "start", length, F.lit(0).alias("back"), "earlier")
+    return quoted.unionByName(runs.where(own).select("doc_id", "lines", "start", length, "back"), allowMissingColumns=True)
 
 
 def _runs(which: np.ndarray, least: int) -> list[tuple[int, int]]:
@@ -125,40 +143,43 @@ def _runs(which: np.ndarray, least: int) -> list[tuple[int, int]]:
     return [(a, b) for a, b in edges.tolist() if b - a >= least]
 
 
-def _repeated(parts: list[bytes], places: list[dict], lines: bool, group: int, least: int) -> np.ndarray:
+def _repeated(parts: list[bytes], places: list[tuple], lines: bool, group: int, least: int) -> np.ndarray:
     """Which parts go: those that agree with earlier texts for ``group`` parts at a time
     and ``least`` in all. Of a text that repeats itself, the first ``least`` parts stay."""
     agree, gone = np.zeros(len(parts), dtype=bool), np.zeros(len(parts), dtype=bool)
-    for place in places:
-        if place["lines"] != lines:
+    for of_lines, start, length, back, text in places:
+        if of_lines != lines:
             continue
-        start, back = place["start"], place["back"]
-        same = np.array([a == b for a, b in zip(parts[start:], _parts(place["earlier"], lines))], dtype=bool)
+        earlier = parts[start - back:start - back + length] if back else _parts(text, lines)
+        same = np.fromiter(map(eq, parts[start:start + length], earlier), dtype=bool)
         for a, b in _runs(same, group):
             agree[start + a:start + b] = True
-            gone[start + (a if back is None or back != back else max(a, a - int(back) + least)):start + b] = True
+            gone[start + (max(a, a - back + least) if back else a):start + b] = True
     long = np.zeros(len(parts), dtype=bool)
     for a, b in _runs(agree, least):
         long[a:b] = True
     return gone & long
 
 
-def cut(text: str, places: list[dict], least_lines: int, least_words: int) -> tuple[str, int]:
-    """The text without what agrees with the earlier texts, and the number of lines
-    that went as a whole. What is left of a line stays on it."""
+def cut(text: str, places: list[tuple], least_lines: int, least_words: int) -> tuple[str, int]:
+    """The text without what agrees with the earlier texts (see
+    ``repeated_places``), and the number of lines that went as a whole. What is left of a line
+    stays on it."""
     data = text.encode()
     gone = np.append(_repeated(_parts(data, False), places, False, min(_GROUP, least_words), least_words), False)
-    gone_lines = iter(_repeated(_parts(data, True), places, True, least_lines, least_lines))
+    gone_lines = iter(_repeated(_parts(data, True), places, True, least_lines, least_lines).tolist())
+    before = [0, *np.cumsum(gone).tolist()]  # words that go before each word
     kept, at, lines = [], 0, text.split("\n")
-    for line in lines:
-        spans = [m.span() for m in _WORD.finditer(line)]
-        out = gone[at:at + len(spans)]
-        inside = out.all() if spans else at > 0 and gone[at - 1] and gone[at]
-        at += len(spans)
-        if (_TEXT.search(line.encode()) and next(gone_lines)) or inside:
+    for line, raw in zip(lines, data.split(b"\n")):
+        words = len(raw.split())
+        out = before[at + words] - before[at]
+        inside = out == words if words else at > 0 and gone[at - 1] and gone[at]
+        at += words
+        if (_TEXT.search(raw) and next(gone_lines)) or inside:
             continue
-        if out.any():
-            stays = np.flatnonzero(~out)
+        if out:
+            spans = [m.span() for m in _WORD.finditer(line)]
+            stays = np.flatnonzero(~gone[at - words:at])
             pieces = np.split(stays, np.flatnonzero(np.diff(stays) != 1) + 1)
             line = " ".join(line[spans[p[0]][0] if p[0] else 0:spans[p[-1]][1] if p[-1] < len(spans) - 1 else None]
                             for p in pieces)
@@ -177,18 +198,21 @@ def remove_repeated_lines(documents: DataFrame, least_lines: int = 3, least_word
     null. Rows that repeat a ``doc_id`` count as one document; a row without ``doc_id`` is
     left as it is. Text written without spaces counts by lines only."""
     @F.pandas_udf("text string, removed int")
-    def shorten(text: pd.Series, places: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(None, 0) if t is None or p is None else cut(t, list(p), least_lines, least_words)
-                             for t, p in zip(text, places)], columns=["text", "removed"])
+    def shorten(text: pd.Series, lines: pd.Series, start: pd.Series, length: pd.Series, back: pd.Series,
+                earlier: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if t is None or places[0] is None
+                             else cut(t, list(zip(*places)), least_lines, least_words)
+                             for t, *places in zip(text, lines, start, length, back, earlier)], columns=["text", "removed"])
 
     places = stage(repeated_places(documents, least_lines, least_words))
     ids = places.select("doc_id").distinct()
     by_document = places.groupBy(F.struct("doc_id").alias("_key")).agg(
-        F.collect_list(F.struct("lines", "start", "back", "earlier")).alias("_places"))
+        F.collect_list(F.struct("lines", "start", "length", "back", "earlier")).alias("_places"))
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"))
     others = [c for c in documents.columns if c != "removed_lines"]
     both = (_among(rows, "_row.doc_id", ids).join(by_document.hint("merge"), F.col("_row.doc_id") == F.col("_key.doc_id"), "left")
-            .withColumn("_cut", shorten(F.when(F.col("_places").isNotNull(), F.col("_row.text")), "_places")))
+            .withColumn("_cut", shorten(F.when(F.col("_places").isNotNull(), F.col("_row.text")),
+                                        *[f"_places.{c}" for c in ("lines", "start", "length", "back", "earlier")])))
     text = F.when(F.col("_places").isNotNull() & F.col("_row.text").isNotNull(), F.col("_cut.text")).otherwise(F.col("_row.text"))
     changed = both.select(*[text.alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in others],
                           F.col("_cut.removed").alias("removed_lines"))
