@@ -28,6 +28,8 @@ _TEXT = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 _AT_ONCE = 200  # texts
 _QUOTED = 1 << 23  # bytes
 _BUCKETS = 1 << 20
+_TASKS = 10_000
+_SHARES = 64
 
 
 def _parts(text: bytes, lines: bool) -> list[bytes]:
@@ -113,11 +115,18 @@ def repeated_places(documents: DataFrame, least_lines: int = 3, least_words: int
         yield pd.DataFrame(quoted, columns=columns)
 
     marks = stage(texts.mapInPandas(select, f"{key}, lines boolean, hash long, place int"))
-    firsts = (marks.groupBy("lines", "hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("lines", "hash", "first"))
+    firsts = stage(marks.groupBy("lines", "hash").agg(F.min(F.struct("doc_id", "place")).alias("first"),
+                                                      F.count("*").alias("n")).where("n > 1"))
+    # A group that holds over one in _TASKS of all places is spread over many tasks. There are fewer than _TASKS such groups.
+    least = marks.count() / _TASKS
+    frequent = firsts.where(F.col("n") > least)
+    marks = marks.join(F.broadcast(frequent.select("lines", "hash", "n")), ["lines", "hash"], "left").withColumn(
+        "share", F.when(F.col("n").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id", "place"), F.lit(_SHARES)).cast("int")))
+    firsts = firsts.where(F.col("n") <= least).withColumn("share", F.lit(0)).unionByName(
+        frequent.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))).drop("n")
     # Joins are merged at any size: both sides grow with the corpus.
     back = F.col("place") - F.col("first.place")
-    runs = (marks.join(firsts.hint("merge"), ["lines", "hash"]).where(F.struct("doc_id", "place") != F.col("first"))
+    runs = (marks.join(firsts.hint("merge"), ["lines", "hash", "share"]).where(F.struct("doc_id", "place") != F.col("first"))
             .groupBy("doc_id", F.col("first.doc_id").alias("source"), "lines", back.alias("back"))
             .agg(F.min("place").alias("start"), F.max("place").alias("end")))
     before = F.when(F.col("lines"), 0).otherwise(F.least(F.lit(around), "start", F.col("start") - F.col("back")))
@@ -147,11 +156,17 @@ def _repeated(parts: list[bytes], places: list[tuple], lines: bool, group: int,
     """Which parts go: those that agree with earlier texts for ``group`` parts at a time
     and ``least`` in all. Of a text that repeats itself, the first ``least`` parts stay."""
     agree, gone = np.zeros(len(parts), dtype=bool), np.zeros(len(parts), dtype=bool)
+    known: dict[bytes, int] = {}
+    own = any(back and of_lines == lines for of_lines, _, _, back, _ in places)
+    numbers = np.array([known.setdefault(part, len(known)) for part in parts] if own else [], dtype=np.int32)
     for of_lines, start, length, back, text in places:
         if of_lines != lines:
             continue
-        earlier = parts[start - back:start - back + length] if back else _parts(text, lines)
-        same = np.fromiter(map(eq, parts[start:start + length], earlier), dtype=bool)
+        if back:
+            later = numbers[start:start + length]
+            same = later == numbers[start - back:start - back + len(later)]
+        else:
+            same = np.fromiter(map(eq, parts[start:start + length], _parts(text, lines)), dtype=bool)
         for a, b in _runs(same, group):
             agree[start + a:start + b] = True
             gone[start + (max(a, a - back + least) if back else a):start + b] = True
