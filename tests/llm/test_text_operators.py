@@ -1,6 +1,8 @@
 """Quality, privacy, tokens, packing, mixing and preferences on small tables.
 All texts, addresses and numbers are made up for the tests."""
 
+import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -103,6 +105,38 @@ def test_long_runs_take_no_longer_than_their_length(spark):
     assert privacy.find_personal_data(documents(spark, texts)).where("size(spans) > 0").count() <= 1
 
 
+def spans_by_hand(text):
+    """The pattern matches of a text as ``kind:start:end``, found with Python's ``re``."""
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v, d: all(int(part) <= 255 for part in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v, d: 16 <= len(d) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v, d: 8 <= len(d) <= 15)}
+    return [f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, valid) in checks.items()
+            for m in re.finditer(pattern, text) if valid(m[0], re.sub("[^0-9]", "", m[0]))]
+
+
+def test_pattern_matches_equal_a_plain_search(spark):
+    # Random characters made up for the test, with numbers that pass the card check among them.
+    draw = random.Random(5)
+    pieces = [*"0123456789 .-+()@aé\n", "4111 1111 1111 1111", "1.2.3.4", "+49 30 1234567", "a.b@c.de", "0" * 16, "\U0001F600"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(3000)]
+    found = documents(spark, texts).select("doc_id", privacy.personal_spans(F.col("text")).alias("spans")).collect()
+    assert sum(len(r.spans) for r in found) > 1000
+    for row in found:
+        assert [f"{s.kind}:{s.start}:{s.end}" for s in row.spans] == spans_by_hand(texts[row.doc_id]), texts[row.doc_id]
+
+
+def test_many_matches_in_one_text(spark):
+    texts = ["1.2.3.4, 12345\n" * 100_000]
+    spans = documents(spark, texts).select(privacy.personal_spans(F.col("text")).alias("spans"))
+    last = spans.select(F.size("spans").alias("n"), F.element_at("spans", -1).alias("last")).first()
+    assert (last.n, last["last"].start) == (100_000, 15 * 99_999)
+
+
 def test_held_out_quality(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     scored = quality.score_documents(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")

@@ -11,6 +11,8 @@ the value.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +24,25 @@ _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 # characters does; saying so keeps long runs linear.
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-_CARD = r"[0-9](?:[\x20-]?[0-9])++"
+# Whole runs of digits, and only those that are long enough for a card.
+_CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _WORD = r"\p{L}{3,}"
+_BLOCK = 1000  # matches
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _matches(text: Column, pattern: Column, kind: str, valid=None) -> Column:
-    """All matches as spans in code points. The parts between the matches give their places."""
+    """All matches as spans in code points. The parts between the matches give their
+    places. Spans are gathered in blocks, so that adding one doesn't copy all before it."""
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.length)
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("blocks"))
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + pair["gap"]
@@ -40,9 +50,17 @@ def _matches(text: Column, pattern: Column, kind: str, valid=None) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
+    def add_block(done: Column, block: Column) -> Column:
+        begun = F.struct(done["at"].alias("at"), F.array().cast(_SPAN).alias("spans"))
+        return _with(F.aggregate(block, begun, add), lambda new: F.struct(
+            new["at"].alias("at"), F.concat(done["blocks"], F.array(new["spans"])).alias("blocks")))
+
     pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)),
                        lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    spans = F.aggregate(pairs, nothing, add, lambda done: done["spans"])
+    blocks = _with(pairs, lambda all_pairs: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_pairs) / _BLOCK)),
+        lambda block: F.slice(all_pairs, (block * _BLOCK + 1).cast("int"), F.lit(_BLOCK))))
+    spans = F.flatten(F.aggregate(blocks, nothing, add_block, lambda done: done["blocks"]))
     return spans if valid is None else F.filter(spans, lambda span: valid(span["value"]))
 
 
