@@ -148,8 +148,7 @@ def repeated_places(documents: DataFrame, least_lines: int = 3, least_words: int
 
 def _runs(which: np.ndarray, least: int) -> list[tuple[int, int]]:
     """Where at least ``least`` places in a row are true."""
-    edges = np.flatnonzero(np.diff(which, prepend=False, append=False)).reshape(-1, 2)
-    return [(a, b) for a, b in edges.tolist() if b - a >= least]
+    return [run.span() for run in re.finditer(b"\x01{%d,}" % least, which.tobytes())]
 
 
 def _repeated(parts: list[bytes], places: list[tuple], lines: bool, group: int, least: int) -> np.ndarray:
