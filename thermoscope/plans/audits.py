@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermoscope.operators import quality
+from thermoscope.operators import agreement, quality
 from thermoscope.plans.inputs import Inputs
 
 
@@ -24,3 +24,9 @@ def city_data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.country_data_coverage(Inputs.of(spark, data_dir).monthly)
+
+
+def source_agreement(spark: SparkSession, data_dir: str, half_width: float = 0.3) -> DataFrame:
+    """The coarse map product against the fine grid, per coarse cell and year."""
+    coarse = Inputs(spark, data_dir, grid="slabs").daily
+    return agreement.source_agreement(coarse, Inputs.of(spark, data_dir).daily, half_width)
