@@ -240,7 +240,7 @@ def test_unit_probe_skips_a_first_day_whose_winners_are_missing(spark):
 
 
 def test_a_box_across_two_bands_of_latitude_is_one_mean(spark):
-    edge = spatial.BAND_DEGREES * 9
+    edge = 45.0
     daily = spark.createDataFrame([(dt.date(2000, 1, 1), edge + d, 1.0, t) for d, t in ((-0.1, 3.0), (0.0, 6.0), (0.1, 12.0))],
                                   "obs_date date, lat double, lon double, temp_c double")
     cells = daily.select(F.lit("A").alias("label"), "lat", "lon")
