@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from thermoscope.operators import fanout, spatial
-from thermoscope.sources.grid import latest_readings
+from thermoscope.sources.grid import latest_readings, round_coordinate
 
 
 def _daily(spark, dates):
@@ -39,3 +39,22 @@ def test_a_day_without_values_has_a_mean_of_null(spark):
                                   "obs_date date, lat double, lon double, temp_c double")
     cells = spark.createDataFrame([("A", 45.0, 1.0), ("B", 45.0, 1.0), ("B", 45.0, 2.0)], "_rep string, lat double, lon double")
     assert sorted(spatial.set_daily(cells, daily).collect()) == [("A", day, None), ("B", day, 4.0)]
+
+
+def test_a_cells_neighbouring_days_are_reduced_together(spark, monkeypatch):
+    monkeypatch.setattr(fanout, "ROWS_PER_TASK", 50)
+    readings = _daily(spark, 400).select(
+        "obs_date", "lat", "lon", F.col("obs_date").cast("timestamp").alias("time"),
+        F.col("obs_date").cast("timestamp").alias("received_at"), F.col("temp_c").cast("float").alias("t2m"))
+    block = F.floor(F.unix_date("obs_date") / 16)
+    places = latest_readings(readings).select(block.alias("block"), F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(places) == len({place.block for place in places})
+
+
+def test_coordinates_are_rounded_as_round_does(spark):
+    # 42.1 and -3.9 in single precision, values half-way between two steps, and values that are no numbers
+    values = [42.1, 42.099998474121094, -3.9000000953674316, 0.00005, 1.00015, -2.00025, 12.34565, -0.00001, 0.0, 1e300,
+              float("inf"), None]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    got = rows.select(round_coordinate(F.col("v")).alias("a"), F.round("v", 4).alias("b"))
+    assert got.where("NOT a <=> b").isEmpty()
