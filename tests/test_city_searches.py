@@ -65,3 +65,13 @@ def test_briefing_texts(spark):
     assert (a.trend, a.hot_days, a.summer) == ("+1.2°C", "3", "-2 jours")
     assert "Le record historique de 41.5°C (2019) n'est plus" in a.conclusion
     assert (b.trend, b.hot_days, b.summer) == ("-0.0°C", None, "+4 jours")
+
+
+def test_partners_farther_than_one_already_met_are_not_compared(spark):
+    def points(name, rows):
+        return spark.createDataFrame([(n, x, [x, 0.0, 0.0]) for n, x in rows], f"{name} string, data double, at array<double>")
+
+    away = F.abs(F.col("data") - F.col("partner_data"))
+    gap = F.when(away > 0.3, F.raise_error(F.lit("too far to be compared"))).otherwise(away)
+    found = nearest.nearest(points("seeker", [("s", 0.0)]), points("partner", [("a", 0.15), ("b", 0.5)]), gap, 4, 0.1, 10.0)
+    assert found.collect() == [("s", "a", 0.15)]

@@ -35,12 +35,16 @@ def nearest(seekers: DataFrame, targets: DataFrame, gap: Column, decimals: int,
     """
     steps = F.array(*[F.lit(s) for s in (-1, 0, 1)])
     partners = targets.select("partner", F.col("data").alias("partner_data"), "at")
-    looking, found = seekers, None
+    # Whoever has met a partner only looks at those whose coordinates are no farther away than its gap.
+    looking, found = seekers.select("seeker", "data", "at", F.lit(float("inf")).alias("within")), None
+    apart = F.sqrt(sum(((F.col("at")[i] - F.col("partner_at")[i]) ** 2 for i in range(3)), F.lit(0.0)))
     while True:
         around = (looking.withColumn("_x", F.explode(steps)).withColumn("_y", F.explode(steps))
                   .withColumn("_z", F.explode(steps))
-                  .select("seeker", "data", _cube(edge, (F.col("_x"), F.col("_y"), F.col("_z"))).alias("cube")))
-        pairs = around.join(partners.select("partner", "partner_data", _cube(edge).alias("cube")), "cube")
+                  .select("seeker", "data", "at", "within", _cube(edge, (F.col("_x"), F.col("_y"), F.col("_z"))).alias("cube")))
+        pairs = (around.join(partners.select("partner", "partner_data", F.col("at").alias("partner_at"),
+                                             _cube(edge).alias("cube")), "cube")
+                 .where(apart <= F.col("within")))
         best = stage(pairs.select("seeker", "partner", F.round(gap, decimals).alias("gap")).where("gap is not null")
                      .groupBy("seeker").agg(F.min(F.struct("gap", "partner")).alias("best"))
                      .select("seeker", "best.partner", "best.gap"))
@@ -49,7 +53,9 @@ def nearest(seekers: DataFrame, targets: DataFrame, gap: Column, decimals: int,
         found = settled if found is None else found.union(settled)
         if edge > extent:
             return found
-        looking = stage(looking.join(settled, "seeker", "left_anti"))
+        met = best.select("seeker", (F.col("gap") + 10.0 ** -decimals).alias("met"))
+        looking = stage(looking.join(settled, "seeker", "left_anti").join(met, "seeker", "left")
+                        .select("seeker", "data", "at", F.coalesce("met", "within").alias("within")))
         if looking.isEmpty():
             return found
         edge *= _GROWTH
