@@ -1,6 +1,7 @@
 """Reductions of the grid run in tasks of a bounded number of rows."""
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import functions as F
 
@@ -58,3 +59,29 @@ def test_coordinates_are_rounded_as_round_does(spark):
     rows = spark.createDataFrame([(v,) for v in values], "v double")
     got = rows.select(round_coordinate(F.col("v")).alias("a"), F.round("v", 4).alias("b"))
     assert got.where("NOT a <=> b").isEmpty()
+
+
+def test_boxes_across_squares_of_the_map_take_in_every_cell(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "VALUES_AT_ONCE", 5)  # a few dates at a time
+    days = [dt.date(1999, 12, 31), dt.date(2000, 1, 1), dt.date(2000, 1, 2)]
+    places = [(lat, lon) for lat in (-0.1, 0.0, 1.9, 2.0, 2.1) for lon in (-2.1, -2.0, 0.1)]
+    value = {(day, *place): float(10 * i + j) for i, day in enumerate(days) for j, place in enumerate(places)}
+    del value[days[2], -0.1, -2.1]
+    sets = {"all": places, "corner": places[:2], "one": places[:1], "far": places[-4:]}
+    daily = spark.createDataFrame([(*k, v) for k, v in value.items()], "obs_date date, lat double, lon double, temp_c double")
+    cells = spark.createDataFrame([(name, *place) for name, own in sets.items() for place in own], "_rep string, lat double, lon double")
+    expected = []
+    for name, own in sets.items():
+        for day in days:
+            found = [value[day, *place] for place in own if (day, *place) in value]
+            expected += [(name, day, sum(found) / len(found))] if found else []
+    assert sorted(spatial.set_daily(cells, daily).collect()) == sorted(expected)
+
+
+def test_means_do_not_depend_on_the_order_of_rows(spark):
+    day, values = dt.date(2000, 1, 1), [(1.0, 1e16), (2.0, 1.0), (3.0, -1e16)]  # their sum depends on the order
+    cells = spark.createDataFrame([("A", 45.0, lon) for lon, _ in values], "_rep string, lat double, lon double")
+    means = {spatial.set_daily(cells, spark.createDataFrame(
+        [(day, 45.0, lon, value) for lon, value in rows], "obs_date date, lat double, lon double, temp_c double").coalesce(1)
+    ).first().temp_c for rows in itertools.permutations(values)}
+    assert len(means) == 1
